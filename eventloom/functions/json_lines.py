@@ -11,6 +11,9 @@ parsed on the JVM with ``from_json``.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,13 +25,7 @@ MALFORMED = "malformed"
 
 
 def _make_kind_udf():
-    # Defined inside a factory so that the function ships to executors by value
-    # and workers need not have this package on their path.
-    import pandas as pd
-
     def kind(lines: pd.Series) -> pd.Series:
-        import json
-
         decode = json.JSONDecoder().decode
 
         def one(text):

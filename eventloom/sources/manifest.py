@@ -67,8 +67,8 @@ def manifest_hours(valid: DataFrame) -> DataFrame:
     v = valid.where((F.col("status") == "ok") & (F.col("n_hours") > 0))
     i = F.col("i")
     last_of_last_hour = (F.col("mode") == "last_hour") & (i == F.col("n_hours") - 1)
-    exploded = v.select("request_id", "start_day", "end_day", "mode", F.explode(F.sequence(F.lit(0), F.col("n_hours") - 1)).alias("i"))
-    date = F.when(last_of_last_hour, F.col("end_day")).otherwise(F.date_add("start_day", (i / 24).cast("int")))
+    exploded = v.select("request_id", "start_day", "end_day", "mode", "n_hours", F.explode(F.sequence(F.lit(0), F.col("n_hours") - 1)).alias("i"))
+    date = F.when(last_of_last_hour, F.col("end_day")).otherwise(F.date_add("start_day", F.floor(i / 24).cast("int")))
     hour = F.when(last_of_last_hour, F.lit(23)).otherwise(i % 24).cast("int")
     return exploded.select("request_id", date.alias("date"), hour.alias("hour"))
 
