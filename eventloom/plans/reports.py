@@ -178,3 +178,10 @@ verdict AS (
 SELECT r.* FROM report r
 WHERE r.id NOT IN (SELECT actor_id FROM verdict WHERE is_bot)
 """
+
+DAILY_REPORT_BACKFILL_SQL = f"""
+WITH r AS ({REPO_DAILY_REPORT_SQL}), u AS ({USER_DAILY_REPORT_SQL}),
+a AS (SELECT date, COUNT(*) AS n FROM r GROUP BY date), b AS (SELECT date, COUNT(*) AS n FROM u GROUP BY date)
+SELECT COALESCE(a.date, b.date) AS date, COALESCE(a.n, 0) AS repo_rows, COALESCE(b.n, 0) AS user_rows
+FROM a FULL JOIN b ON a.date = b.date
+"""
