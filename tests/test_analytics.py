@@ -198,3 +198,32 @@ def test_forecast_accuracy_on_landed_hours(spark):
     if rows:
         mape = sum(abs(r.forecast - r.n) / r.n for r in rows) / len(rows)
         assert mape <= 0.30, mape
+
+
+def test_co_starred_pairs_exact(spark, folder):
+    from eventloom.plans import similarity
+    from tests.compare import assert_same
+
+    assert_same(jobs.co_starred_repo_pairs(spark, folder), folder, similarity.CO_STARRED_PAIRS_SQL)
+    small_blocks = similarity.co_starred_pairs(similarity.stargazers(_events(spark, folder)), 3, block=2)
+    assert_same(small_blocks, folder, similarity.CO_STARRED_PAIRS_SQL)
+
+
+def test_minhash_pairs_against_all_pairs(spark, folder):
+    from eventloom.plans import similarity
+
+    sets = defaultdict(set)
+    for r in similarity.stargazers(_events(spark, folder)).collect():
+        sets[r.repo_id].add(r.actor_id)
+    big = sorted(k for k, v in sets.items() if len(v) >= 5)
+    exact = {}
+    for i, a in enumerate(big):
+        for b in big[i + 1:]:
+            inter = len(sets[a] & sets[b])
+            exact[(a, b)] = inter / (len(sets[a]) + len(sets[b]) - inter)
+    got = {(r.repo_a, r.repo_b): r.est_jaccard for r in jobs.similar_repos_minhash(spark, folder).collect()}
+    for k, j in exact.items():
+        if j >= 0.6:
+            assert k in got, k
+    for k, e in got.items():
+        assert exact[k] >= 0.4 and abs(e - exact[k]) <= 0.1
