@@ -71,13 +71,31 @@ FROM activity_events GROUP BY id
 # --- per repository and day ----------------------------------------------------
 
 def repo_daily_activity(events: DataFrame) -> DataFrame:
-    """Per (repo id, day): distinct events, distinct actors and distinct actors per tracked type."""
+    """Per (repo id, day): distinct events, distinct actors and distinct actors per tracked type.
+
+    Six distinct counts in one aggregate would make Spark copy every row six
+    times (an ``Expand``). Instead the ids are deduplicated once per group and
+    the actors once per (group, actor) with a flag per tracked type, and the
+    two small aggregates are joined on the group (null-safe, as a null repo id
+    is a group of its own).
+    """
     ev = _dated(events, F.col("repo.id").alias("repo_id"), "id", "type", F.col("actor.id").alias("actor_id"))
     per_type = {"stars": "WatchEvent", "forks": "ForkEvent", "issues": "IssuesEvent", "pull_requests": "PullRequestEvent"}
-    return ev.groupBy("repo_id", "date").agg(
-        F.count_distinct("id").alias("events"),
-        F.count_distinct("actor_id").alias("actors"),
-        *[F.count_distinct(F.when(F.col("type") == t, F.col("actor_id"))).alias(n) for n, t in per_type.items()],
+    events_per_group = ev.groupBy("repo_id", "date").agg(F.count_distinct("id").alias("events"))
+    per_actor = (
+        ev.where(F.col("actor_id").isNotNull())
+        .groupBy("repo_id", "date", "actor_id")
+        .agg(*[F.max(F.col("type") == t).alias(n) for n, t in per_type.items()])
+    )
+    actors = per_actor.groupBy(F.col("repo_id").alias("r"), F.col("date").alias("d")).agg(
+        F.count(F.lit(1)).alias("actors"), *[F.count_if(F.coalesce(F.col(n), F.lit(False))).alias(n) for n in per_type]
+    )
+    joined = events_per_group.join(
+        actors, events_per_group["repo_id"].eqNullSafe(actors["r"]) & (events_per_group["date"] == actors["d"]), "left"
+    )
+    return joined.select(
+        "repo_id", "date", "events",
+        *[F.coalesce(F.col(n), F.lit(0)).alias(n) for n in ("actors", *per_type)],
     )
 
 
