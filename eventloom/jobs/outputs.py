@@ -303,48 +303,57 @@ def resume_after_stop(
 def run_range_requests(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Run both daily reports for every valid stored request and record each outcome.
 
-    All requests run as one job: events are narrowed to distinct report tuples
-    per archive hour first, then joined with the (request, hour) manifest, so
-    each event is copied once per request covering its hour only after that
-    reduction. Reports are written partitioned by ``request_id`` (one folder
-    per request).
+    All requests run as one job. Requests naming the same (start, end, mode)
+    share one computation: the reports are computed per distinct range, from
+    events first narrowed to distinct report tuples per archive hour and then
+    joined with the (range, hour) manifest, so each tuple is copied once per
+    distinct range covering its hour. The per-range reports are then joined to
+    the requests, gathered by request (one task and file per request and
+    report) and written partitioned by ``request_id``, one folder per request.
     """
     out = _out(spark, out, "run_range_requests")
     checked = manifest.range_request_validation(read_table(spark, tables, "range_requests"))
-    hours = manifest.manifest_hours(checked).select(
-        "request_id", manifest.archive_hour_text(F.col("date"), F.col("hour")).alias("archive_hour")
+    range_id = F.xxhash64("start_day", "end_day", "mode")
+    valid = checked.where(F.col("status") == "ok")
+    requests = valid.select("request_id", range_id.alias("range_id"))
+    ranges = valid.select(range_id.alias("request_id"), "status", "start_day", "end_day", "mode", "n_hours").dropDuplicates(
+        ["request_id"]
+    )
+    hours = manifest.manifest_hours(ranges).select(
+        F.col("request_id").alias("range_id"), manifest.archive_hour_text(F.col("date"), F.col("hour")).alias("archive_hour")
     )
     ev = _events(spark, tables).select(
         landing.archive_hour_of("source_file").alias("archive_hour"), "type", "created_at", "actor", "repo"
     )
-    per_hour = ev.select(
-        "archive_hour", "type", "created_at",
+    per_hour = ev.where(F.col("type").isin(list(REPO_METRICS.values()))).select(
+        "archive_hour", "type", event_date("created_at").alias("date"),
         F.struct(F.col("actor.id").alias("id"), F.col("actor.login").alias("login")).alias("actor"),
         F.struct(F.col("repo.id").alias("id"), F.col("repo.name").alias("name")).alias("repo"),
-    ).where(F.col("type").isin(list(REPO_METRICS.values())))
-    per_hour = per_hour.select(
-        "archive_hour", "type", event_date("created_at").alias("date"), "actor", "repo"
     ).distinct()
     joined = per_hour.join(hours, "archive_hour")
     repo = activity_report(
-        joined, (("request_id", "request_id"), ("repo.id", "id"), ("repo.name", "name"), ("date", "date")),
+        joined, (("range_id", "range_id"), ("repo.id", "id"), ("repo.name", "name"), ("date", "date")),
         "actor.id", REPO_METRICS,
     )
     user = activity_report(
-        joined, (("request_id", "request_id"), ("actor.id", "id"), ("actor.login", "login"), ("date", "date")),
+        joined, (("range_id", "range_id"), ("actor.id", "id"), ("actor.login", "login"), ("date", "date")),
         "repo.id", USER_METRICS,
     )
-    repo.write.mode("overwrite").options(**DYNAMIC).partitionBy("request_id").parquet(f"{out}/repo_aggregates")
-    user.write.mode("overwrite").options(**DYNAMIC).partitionBy("request_id").parquet(f"{out}/user_aggregates")
-    n_repo = spark.read.parquet(f"{out}/repo_aggregates").groupBy("request_id").agg(F.count(F.lit(1)).alias("repo_rows"))
-    n_user = spark.read.parquet(f"{out}/user_aggregates").groupBy("request_id").agg(F.count(F.lit(1)).alias("user_rows"))
+    counts = []
+    for name, report in (("repo_aggregates", repo), ("user_aggregates", user)):
+        staged = f"{out}/_ranges/{name}"
+        report.write.mode("overwrite").parquet(staged)
+        per_range = spark.read.parquet(staged)
+        per_range.join(requests, "range_id").drop("range_id").repartition("request_id").write.mode("overwrite").options(
+            **DYNAMIC
+        ).partitionBy("request_id").parquet(f"{out}/{name}")
+        counts.append(per_range.groupBy("range_id").agg(F.count(F.lit(1)).alias(name)))
     ok = F.col("status") == "ok"
-    return (
-        checked.join(n_repo, "request_id", "left")
-        .join(n_user, "request_id", "left")
-        .select(
-            "request_id", "status", "n_hours",
-            F.when(ok, F.coalesce("repo_rows", F.lit(0))).cast("bigint").alias("repo_rows"),
-            F.when(ok, F.coalesce("user_rows", F.lit(0))).cast("bigint").alias("user_rows"),
-        )
+    result = checked.withColumn("range_id", F.when(ok, range_id))
+    for c in counts:
+        result = result.join(c, "range_id", "left")
+    return result.select(
+        "request_id", "status", "n_hours",
+        F.when(ok, F.coalesce("repo_aggregates", F.lit(0))).cast("bigint").alias("repo_rows"),
+        F.when(ok, F.coalesce("user_aggregates", F.lit(0))).cast("bigint").alias("user_rows"),
     )
