@@ -232,3 +232,21 @@ def lines_of_files(lines: DataFrame, chosen: DataFrame) -> DataFrame:
     """The landed lines of the chosen files (a semi-join on the file name)."""
     return lines.join(chosen.select("file_name").distinct(), "file_name", "left_semi")
 
+
+
+def read_event_files(spark, paths, run_id: str | None = None) -> DataFrame:
+    """Read landed gzip JSON-lines files directly, with the explicit event schema.
+
+    ``paths`` is a folder (or list of folders/files) of ``*.json.gz`` files;
+    with ``run_id`` only the files of that fetch run are read
+    (``pathGlobFilter``), so files other runs left in the folder are ignored.
+    Each row carries its file name from the file-source metadata. No schema is
+    inferred, so a missing field is null instead of a failed analysis. The
+    lines should have passed ``validate_json_lines``: Spark's JSON reader is
+    more lenient than that check.
+    """
+    reader = spark.read.schema(FULL_LINE_DDL).option("mode", "PERMISSIVE")
+    if run_id is not None:
+        reader = reader.option("pathGlobFilter", f"*_{run_id}.json.gz")
+    df = reader.json(paths)
+    return df.select("*", F.col("_metadata.file_name").alias("file_name"))

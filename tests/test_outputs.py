@@ -9,6 +9,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from eventloom.jobs import landing as landing_jobs
 from eventloom.jobs import outputs as jobs
@@ -126,3 +127,22 @@ def test_run_range_requests(spark, folder, scratch_dir):
         n_repo = con.execute(f"SELECT COUNT(*) FROM ({plans.REPO_DAILY_REPORT_SQL})").fetchone()[0]
         n_user = con.execute(f"SELECT COUNT(*) FROM ({plans.USER_DAILY_REPORT_SQL})").fetchone()[0]
         assert (r.repo_rows, r.user_rows) == (n_repo, n_user), rid
+
+
+def test_compacted_files_read_back_as_events(spark, folder, scratch_dir):
+    from eventloom.sources import landing
+
+    jobs.compact_jsonl(spark, folder, n_files=2, out=scratch_dir)
+    back = landing.read_event_files(spark, f"{scratch_dir}/lines").drop("file_name")
+    lines = read_table(spark, folder, "landed_lines")
+    want = landing.object_lines(lines).select(F.from_json("line", landing.FULL_LINE_DDL).alias("e")).select("e.*")
+
+    def normal(df):
+        # Payload text may differ in escaping between the two readers; compare its content.
+        return sorted(
+            (tuple(r.asDict(recursive=True).get(c) for c in df.columns if c != "payload"),
+             json.dumps(json.loads(r.payload), sort_keys=True) if r.payload else None)
+            for r in df.where("id IS NOT NULL").collect()
+        )
+
+    assert normal(back) == normal(want)
