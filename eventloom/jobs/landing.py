@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from eventloom.plans import reports
 from eventloom.sources import landing, manifest
+from eventloom.sources.sinks import write_csv
 from eventloom.sources.tables import read_table
 from eventloom.sources.workspace import run_folder
 
@@ -204,8 +205,7 @@ def daily_reports_run(
     rows = []
     for name in built:
         staged = spark.read.parquet(f"{staging}/{name}")
-        path = f"{out}/{name}_{label}.csv"
-        staged.write.mode("overwrite").option("header", "false").csv(path)
+        path = write_csv(staged, out, name, label)
         rows.append((name, path, staged.count()))
     return spark.createDataFrame(rows, "report STRING, path STRING, n_rows BIGINT")
 

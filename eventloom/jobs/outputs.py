@@ -18,6 +18,7 @@ from eventloom.operators.metrics import activity_report
 from eventloom.plans import reports
 from eventloom.schema import REPO_METRICS, USER_METRICS
 from eventloom.sources import landing, manifest
+from eventloom.sources.sinks import write_json
 from eventloom.sources.tables import read_table
 from eventloom.sources.workspace import run_folder
 
@@ -59,7 +60,7 @@ def reports_as_json(spark: SparkSession, tables: str, out: str | None = None) ->
     """The user daily report written as JSON lines (dates as yyyy-MM-dd), overwriting; read back."""
     report = reports.user_daily_report(_events(spark, tables))
     path = f"{_out(spark, out, 'reports_as_json')}/user_aggregates.json"
-    report.write.mode("overwrite").option("dateFormat", "yyyy-MM-dd").json(path)
+    write_json(report, path)
     return spark.read.schema(report.schema).option("dateFormat", "yyyy-MM-dd").json(path)
 
 

@@ -112,3 +112,24 @@ def event_counts(
     One row per key with at least one of the types; null key parts are kept.
     """
     return activity_report(events, keys, id_col, metrics, require="any")
+
+
+def distinct_count_by(df: DataFrame, keys: Sequence[str | Column], field: str | Column, alias: str) -> DataFrame:
+    """Exact number of distinct non-null ``field`` values per key (null key parts form groups)."""
+    c = F.col(field) if isinstance(field, str) else field
+    return df.groupBy(*keys).agg(F.count_distinct(c).alias(alias))
+
+
+def join_metrics(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Inner equi-join of per-metric frames on ``keys``, each key column kept once.
+
+    This is the join-per-metric form of a wide report; ``activity_report``
+    with ``require="all"`` returns the same rows from one aggregation, and is
+    what the report jobs use. Null key parts never match, as in any equi-join.
+    """
+    if not frames:
+        raise ValueError("join_metrics needs at least one frame")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.join(f, list(keys), "inner")
+    return out

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.functions.dates import event_date, sql_event_date
-from eventloom.operators.metrics import activity_report, event_counts, metric_counts
+from eventloom.operators.metrics import activity_report, distinct_count_by, event_counts, metric_counts
 from eventloom.schema import DOCUMENTED_USER_METRICS, REPO_METRICS, USER_METRICS
 
 
@@ -77,6 +77,48 @@ def rename_stable_repo_report(events: DataFrame) -> DataFrame:
     )
 
 
+def _one_metric(events: DataFrame, key, counted: str, event_type: str, alias: str) -> DataFrame:
+    keyed = events.where(F.col("type") == event_type).select(
+        *[(F.col(k) if isinstance(k, str) else k).alias(n) for k, n in key], F.col(counted).alias("_v")
+    )
+    return distinct_count_by(keyed, [n for _, n in key], "_v", alias)
+
+
+def repo_fork_count(events: DataFrame) -> DataFrame:
+    """Distinct actors who forked, per repo-day (null key parts kept)."""
+    return _one_metric(events, repo_key(), "actor.id", "ForkEvent", "fork_count")
+
+
+def repo_issue_count(events: DataFrame) -> DataFrame:
+    """Distinct actors with an issue event, per repo-day."""
+    return _one_metric(events, repo_key(), "actor.id", "IssuesEvent", "issue_count")
+
+
+def repo_star_count(events: DataFrame) -> DataFrame:
+    """Distinct actors who starred, per repo-day."""
+    return _one_metric(events, repo_key(), "actor.id", "WatchEvent", "star_count")
+
+
+def repo_pull_request_count(events: DataFrame) -> DataFrame:
+    """Distinct actors with a pull-request event, per repo-day."""
+    return _one_metric(events, repo_key(), "actor.id", "PullRequestEvent", "pull_request_count")
+
+
+def user_fork_count(events: DataFrame) -> DataFrame:
+    """Distinct repositories forked, per user-day."""
+    return _one_metric(events, user_key(), "repo.id", "ForkEvent", "fork_count")
+
+
+def user_issue_count(events: DataFrame) -> DataFrame:
+    """Distinct repositories with an issue event, per user-day."""
+    return _one_metric(events, user_key(), "repo.id", "IssuesEvent", "issue_count")
+
+
+def user_star_count(events: DataFrame) -> DataFrame:
+    """Distinct repositories starred, per user-day."""
+    return _one_metric(events, user_key(), "repo.id", "WatchEvent", "star_count")
+
+
 def latest_bot_verdicts(reviews: DataFrame) -> DataFrame:
     """Per reviewed actor, ``is_bot`` of its latest decided review (ties: greatest review id)."""
     return (

@@ -37,3 +37,20 @@ def test_report_schemas(spark, sf001):
         "struct<id:bigint,login:string,date:date,fork_count:bigint,issue_count:bigint,"
         "star_count:bigint>"
     )
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_one_aggregation_equals_join_of_metric_tables(spark, request, which):
+    from eventloom.operators.metrics import join_metrics
+    from eventloom.sources.tables import read_table
+    from tests.compare import rows_of
+
+    folder = request.getfixturevalue(which)
+    ev = read_table(spark, folder, "activity_events")
+    repo = join_metrics(
+        [plans.repo_fork_count(ev), plans.repo_issue_count(ev), plans.repo_star_count(ev), plans.repo_pull_request_count(ev)],
+        ["id", "name", "date"],
+    )
+    user = join_metrics([plans.user_fork_count(ev), plans.user_issue_count(ev), plans.user_star_count(ev)], ["id", "login", "date"])
+    assert rows_of(repo) == rows_of(plans.repo_daily_report(ev))
+    assert rows_of(user) == rows_of(plans.user_daily_report(ev))
