@@ -10,6 +10,8 @@ overwrite), so a repeated or restarted run replaces only what it writes.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -260,6 +262,9 @@ def process_in_landing_order(
     after a crash replaces its earlier attempt), and only then recorded in
     ``out/progress``. A restart skips the files in ``out/progress``. Only
     file names travel to the driver; lines are read and parsed on executors.
+    The lines of the remaining files are first copied once into a staging
+    folder of this call partitioned by commit group, so each group reads only
+    its own partition instead of scanning every landed line again.
     ``stop_after`` stops once that many files were committed in this call.
     """
     listing = read_table(spark, tables, "landed_files", ["file_name", "landed_at"])
@@ -269,11 +274,20 @@ def process_in_landing_order(
     if fs.exists(p):
         files = files.join(spark.read.parquet(progress).select("file_name"), "file_name", "left_anti")
     order = [r.file_name for r in files.orderBy("landed_at", "file_name").select("file_name").collect()]
+    if not order:
+        return
     lines = read_table(spark, tables, "landed_lines", ["file_name", "line_no", "line"])
+    groups = spark.createDataFrame(
+        [(f, i // files_per_commit) for i, f in enumerate(order)], "file_name STRING, commit_group INT"
+    )
+    staging = f"{out}/_staging/{uuid.uuid4().hex}"
+    lines.join(groups, "file_name").write.partitionBy("commit_group").parquet(staging)
+    staged = spark.read.parquet(staging)
     done = 0
     for i in range(0, len(order), files_per_commit):
         group = order[i : i + files_per_commit]
-        kinds = landing.classify_lines(lines.where(F.col("file_name").isin(group))).persist()
+        part = staged.where(F.col("commit_group") == i // files_per_commit).drop("commit_group")
+        kinds = landing.classify_lines(part).persist()
         events = landing.parse_full_events(kinds.where(F.col("kind") == landing.OBJECT).drop("kind"), listing)
         events.write.mode("overwrite").options(**DYNAMIC).partitionBy("source_file").parquet(f"{out}/events")
         counts = (
@@ -290,6 +304,8 @@ def process_in_landing_order(
         done += len(group)
         if stop_after is not None and done >= stop_after:
             raise StopRequested(f"stopped after {done} file(s)")
+    staging_path, staging_fs = _hadoop_path(spark, staging)
+    staging_fs.delete(staging_path, True)
 
 
 def resume_after_stop(
