@@ -78,14 +78,20 @@ def archive_hour_text(date: Column, hour: Column) -> Column:
     return F.concat(F.date_format(date, "yyyy-MM-dd"), F.lit("-"), F.lpad(hour.cast("string"), 2, "0"))
 
 
-def hourly_manifest(requests: DataFrame, base_url: str) -> DataFrame:
-    """The archive hours, names and URLs of every valid request."""
+def hourly_manifest(requests: DataFrame, base_url: str, pad_hour: bool = True) -> DataFrame:
+    """The archive hours, names and URLs of every valid request.
+
+    ``archive_hour`` always has a two-digit hour; ``pad_hour=False`` writes
+    the hour of the URL without a leading zero, for archives that name their
+    files that way.
+    """
     hours = manifest_hours(range_request_validation(requests))
     ah = archive_hour_text(F.col("date"), F.col("hour"))
+    url_hour = ah if pad_hour else F.concat(F.date_format("date", "yyyy-MM-dd"), F.lit("-"), F.col("hour").cast("string"))
     base = base_url.rstrip("/")
     return hours.select(
         "request_id", "date", "hour", ah.alias("archive_hour"),
-        F.concat(F.lit(base + "/"), ah, F.lit(".json.gz")).alias("url"),
+        F.concat(F.lit(base + "/"), url_hour, F.lit(".json.gz")).alias("url"),
     )
 
 

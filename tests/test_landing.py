@@ -153,6 +153,8 @@ def test_manifest_modes(spark):
     hours = manifest.hourly_manifest(reqs, "u").where("request_id = 1").orderBy("date", "hour").collect()
     assert [h.archive_hour for h in hours][-2:] == ["2024-03-02-23", "2024-03-03-23"]
     assert hours[0].url == "u/2024-03-01-00.json.gz"
+    unpadded = manifest.hourly_manifest(reqs, "u", pad_hour=False).where("request_id = 1 AND hour = 5").first()
+    assert (unpadded.archive_hour, unpadded.url) == ("2024-03-01-05", "u/2024-03-01-5.json.gz")
 
 
 def test_daily_reports_run(spark, folder, scratch_dir):
