@@ -33,9 +33,14 @@ def http_get(url: str, timeout: float) -> tuple[int, bytes]:
 
     try:
         with urllib.request.urlopen(url, timeout=timeout) as response:
-            return response.status, response.read()
+            # file:// responses carry no status; a readable file is a hit.
+            return response.status or 200, response.read()
     except urllib.error.HTTPError as err:
         return err.code, b""
+    except urllib.error.URLError as err:
+        if url.startswith("file:") and isinstance(err.reason, FileNotFoundError):
+            return 404, b""
+        raise OSError(str(err.reason)) from err
 
 
 def landed_file_name(archive_hour: str, run_id: str, shard: int = 0) -> str:
@@ -65,6 +70,7 @@ def fetch_archive(
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import socket
+        import uuid
 
         from pyarrow import fs
 
@@ -78,8 +84,12 @@ def fetch_archive(
                     code, body = get(url, timeout)
                     if code == 200:
                         name = landed_file_name(hour, run_id)
-                        with filesystem.open_output_stream(f"{root}/{name}", compression=None) as out:
+                        # A retried or speculative task may write the same file: write
+                        # under a private name and move it into place when complete.
+                        tmp = f"{root}/.{name}.{uuid.uuid4().hex}.tmp"
+                        with filesystem.open_output_stream(tmp, compression=None) as out:
                             out.write(body)
+                        filesystem.move(tmp, f"{root}/{name}")
                         status, size = "ok", len(body)
                     else:
                         status = f"http_{code}"

@@ -40,3 +40,40 @@ def test_fetch_archive_lands_files_and_logs_each_url(spark, scratch_dir):
             assert gzip.decompress(open(path, "rb").read()) == f'{{"id":"{h}"}}\n'.encode()
         else:
             assert r.status == "http_404" and r.file_name is None
+
+
+def test_pipeline_over_a_file_archive(spark, sf001, scratch_dir):
+    """Stage a made-up archive of hourly files from the stored landed lines, leave one hour
+    out, and run the whole pipeline over file:// URLs."""
+    from eventloom.jobs.pipeline import run_archive_pipeline
+    from eventloom.plans import reports
+    from eventloom.sources import landing
+    from eventloom.sources.tables import read_table
+    from tests.compare import rows_of
+
+    archive = f"{scratch_dir}/archive"
+    os.makedirs(archive)
+    lines = landing.object_lines(read_table(spark, sf001, "landed_lines"))
+    files = read_table(spark, sf001, "landed_files")
+    chosen = landing.latest_fetch_per_hour(files).where("archive_hour LIKE '2024-03-15-%' AND file_name IS NOT NULL")
+    picked = lines.join(chosen.select("file_name", "archive_hour"), "file_name").where("archive_hour <> '2024-03-15-07'")
+    by_hour = {}
+    for r in picked.select("archive_hour", "line_no", "line").collect():
+        by_hour.setdefault(r.archive_hour, []).append((r.line_no, r.line))
+    for hour, rows in by_hour.items():
+        with gzip.open(f"{archive}/{hour}.json.gz", "wt", encoding="utf-8") as f:
+            f.writelines(line + "\n" for _, line in sorted(rows))
+
+    written, log = run_archive_pipeline(
+        spark, "2024-03-15", "2024-03-16", f"file://{archive}", f"{scratch_dir}/work", "2024-03-17-00-00-00",
+        end_mode="exclusive", parallelism=4,
+    )
+    status = {r.archive_hour: r.status for r in log.collect()}
+    assert len(status) == 24 and status["2024-03-15-07"] == "http_404"
+    assert all(s == "ok" for h, s in status.items() if h in by_hour)
+    events = landing.as_nested_events(landing.parse_flat_events(picked.select("file_name", "line_no", "line")))
+    want = {"repo_aggregates": reports.repo_daily_report(events), "user_aggregates": reports.user_daily_report(events)}
+    for r in written.collect():
+        back = spark.read.schema(want[r.report].schema).csv(r.path)
+        assert rows_of(back) == rows_of(want[r.report])
+        assert r.n_rows == want[r.report].count()
