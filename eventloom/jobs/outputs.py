@@ -361,8 +361,9 @@ def run_range_requests(spark: SparkSession, tables: str, out: str | None = None)
         staged = f"{out}/_ranges/{name}"
         report.write.mode("overwrite").parquet(staged)
         per_range = spark.read.parquet(staged)
-        per_range.join(requests, "range_id").drop("range_id").repartition("request_id").write.mode("overwrite").options(
-            **DYNAMIC
+        # Every valid request is written on each run, so the whole table is replaced.
+        per_range.join(requests, "range_id").drop("range_id").repartition("request_id").write.mode(
+            "overwrite"
         ).partitionBy("request_id").parquet(f"{out}/{name}")
         counts.append(per_range.groupBy("range_id").agg(F.count(F.lit(1)).alias(name)))
     ok = F.col("status") == "ok"
