@@ -58,13 +58,11 @@ WHERE type IN ('ForkEvent', 'IssuesEvent', 'WatchEvent', 'PullRequestEvent')
 """
 
 DEDUP_EVENTS_SQL = """
-SELECT id, arg_min(type, (landed_at, source_file)) AS type,
-       arg_min(created_at, (landed_at, source_file)) AS created_at,
-       arg_min(actor.id, (landed_at, source_file)) AS actor_id,
-       arg_min(repo.id, (landed_at, source_file)) AS repo_id,
-       arg_min(source_file, (landed_at, source_file)) AS source_file,
-       min(landed_at) AS landed_at
-FROM activity_events GROUP BY id
+SELECT id, type, created_at, actor_id, repo_id, source_file, landed_at FROM (
+  SELECT id, type, created_at, actor.id AS actor_id, repo.id AS repo_id, source_file, landed_at,
+         row_number() OVER (PARTITION BY id ORDER BY landed_at, source_file) AS rn
+  FROM activity_events
+) WHERE rn = 1
 """
 
 
