@@ -325,8 +325,11 @@ def run_range_requests(spark: SparkSession, tables: str, out: str | None = None)
     events first narrowed to distinct report tuples per archive hour and then
     joined with the (range, hour) manifest, so each tuple is copied once per
     distinct range covering its hour. The per-range reports are then joined to
-    the requests, gathered by request (one task and file per request and
-    report) and written partitioned by ``request_id``, one folder per request.
+    the requests, range-partitioned by (request, key, day) and written
+    partitioned by ``request_id``, one folder per request. Range partitioning
+    keeps a request's rows in neighbouring tasks, so most requests get one file,
+    while a request holding a large share of all rows is split over several
+    tasks instead of landing in one.
     """
     out = _out(spark, out, "run_range_requests")
     checked = manifest.range_request_validation(read_table(spark, tables, "range_requests"))
@@ -362,9 +365,10 @@ def run_range_requests(spark: SparkSession, tables: str, out: str | None = None)
         report.write.mode("overwrite").parquet(staged)
         per_range = spark.read.parquet(staged)
         # Every valid request is written on each run, so the whole table is replaced.
-        per_range.join(requests, "range_id").drop("range_id").repartition("request_id").write.mode(
-            "overwrite"
-        ).partitionBy("request_id").parquet(f"{out}/{name}")
+        per_request = per_range.join(requests, "range_id").drop("range_id")
+        per_request.repartitionByRange("request_id", "id", "date").write.mode("overwrite").partitionBy(
+            "request_id"
+        ).parquet(f"{out}/{name}")
         counts.append(per_range.groupBy("range_id").agg(F.count(F.lit(1)).alias(name)))
     ok = F.col("status") == "ok"
     result = checked.withColumn("range_id", F.when(ok, range_id))
