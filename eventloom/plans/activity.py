@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from eventloom.functions.dates import (
     created_hour,
     created_utc,
+    epoch_ntz,
     event_date,
     ntz_epoch_micros,
     sql_created_hour,
@@ -465,12 +466,15 @@ def actor_sessions(events: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> D
     few per hour, however busy the actor - are stitched where the gap between
     them is within the limit.
     """
+    # One shuffle on (actor, hour) serves the removal of copies, the first
+    # window and the per-bucket aggregate: all three need only that clustering.
     ev = (
         events.select(F.col("actor.id").alias("actor_id"), "id", created_utc("created_at").alias("ts"))
         .where(F.col("actor_id").isNotNull() & F.col("ts").isNotNull())
-        .distinct()
         .withColumn("t", ntz_epoch_micros("ts"))
         .withColumn("bucket", F.floor(F.col("t") / F.lit(3_600_000_000)))
+        .repartition("actor_id", "bucket")
+        .dropDuplicates(["actor_id", "bucket", "id", "t"])
     )
     w1 = Window.partitionBy("actor_id", "bucket").orderBy("t")
     local = (
@@ -488,8 +492,6 @@ def actor_sessions(events: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> D
         .groupBy("actor_id", "sid")
         .agg(F.min("s").alias("s"), F.max("e").alias("e"), F.sum("n").alias("events"))
     )
-    from eventloom.functions.dates import epoch_ntz
-
     return stitched.select(
         "actor_id",
         F.timestamp_add("MICROSECOND", F.col("s"), epoch_ntz()).alias("session_start"),
