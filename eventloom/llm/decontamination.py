@@ -1,8 +1,8 @@
 """Benchmark passages inside documents, found by greedy string tiling.
 
 Seeds are runs of ``seed`` words, compared by a rolling hash (Karp-Rabin).
-Documents and benchmark items meet on shared seeds; neighbouring seeds on one
-diagonal form a match. Tiling then marks the longest match whose words are all
+Documents and benchmark items meet on shared seeds; longer matches are found by
+hashes of runs of seeds. Tiling marks the longest match whose words are all
 unmarked, again and again, until no match of seed length is left. The marked
 share of an item says how much of it a document holds, in whatever order.
 """
@@ -20,26 +20,41 @@ from eventloom.llm.filters import key_bitmap, may_hold
 from eventloom.llm.text import LOWER, PUNCTUATION, find_words, hash_runs, hash_words, owner, pieces, text_bytes
 
 
-def tile(doc_at: np.ndarray, item_at: np.ndarray, seed: int) -> list[tuple[int, int, int]]:
-    """Greedy tiling of one document and one item from their shared seeds.
+def tile(doc_at: np.ndarray, doc_seeds: np.ndarray, item_at: np.ndarray, item_seeds: np.ndarray, seed: int) -> list[tuple[int, int, int]]:
+    """Greedy tiling of one document and one item from the seeds of each, given by first word (ascending) and hash.
 
-    ``doc_at`` and ``item_at`` are the first words of each shared seed. Returns
-    tiles (first word in the document, first word in the item, words), longest
-    first; of equal ones the first in the document, then in the item.
+    Returns tiles (first word in the document, first word in the item, words),
+    longest first; of equal ones the first in the document, then in the item.
+    Repeated seeds are never paired with each other, so the work for a tile grows
+    with the number of seeds, however often one repeats.
     """
-    order = np.lexsort((doc_at, item_at - doc_at))
-    doc_at, item_at = doc_at[order], item_at[order]
     tiles = []
-    while len(doc_at):
-        new = np.concatenate(([True], (np.diff(doc_at) != 1) | (np.diff(item_at) != 1)))
-        first = np.flatnonzero(new)
-        words = np.diff(np.append(first, len(doc_at))) + seed - 1
-        best = np.lexsort((item_at[first], doc_at[first], -words))[0]
-        a, b, n = int(doc_at[first[best]]), int(item_at[first[best]]), int(words[best])
-        tiles.append((a, b, n))
-        free = ((doc_at + seed <= a) | (doc_at >= a + n)) & ((item_at + seed <= b) | (item_at >= b + n))
-        doc_at, item_at = doc_at[free], item_at[free]
-    return tiles
+    while True:
+        low, high, best = 1, min(len(doc_at), len(item_at)), None
+        while low <= high:
+            n = (low + high) // 2
+            doc_start, doc_hash = _runs(doc_at, doc_seeds, n)
+            item_start, item_hash = _runs(item_at, item_seeds, n)
+            common = np.flatnonzero(np.isin(doc_hash, item_hash))
+            if len(common):
+                item = np.flatnonzero(item_hash == doc_hash[common[0]])[0]
+                best, low = (int(doc_start[common[0]]), int(item_start[item]), n + seed - 1), n + 1
+            else:
+                high = n - 1
+        if best is None:
+            return tiles
+        tiles.append(best)
+        a, b, n = best
+        free = (doc_at + seed <= a) | (doc_at >= a + n)
+        doc_at, doc_seeds = doc_at[free], doc_seeds[free]
+        free = (item_at + seed <= b) | (item_at >= b + n)
+        item_at, item_seeds = item_at[free], item_seeds[free]
+
+
+def _runs(at: np.ndarray, seeds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of every run of ``n`` seeds that follow each other word by word."""
+    first = np.flatnonzero(at[n - 1 :] - at[: len(at) - n + 1] == n - 1)
+    return at[first], hash_runs(seeds, first, first + n)
 
 
 def find_seeds(texts: DataFrame, id_column: str, text_column: str, seed: int, bitmap: np.ndarray | None = None) -> DataFrame:
@@ -86,7 +101,8 @@ def benchmark_overlap(
     """
     items = benchmark.select(F.col(item_column).alias("item"), F.col(text_column).alias("text")).where("item IS NOT NULL").distinct()
     items = items.withColumn("key", F.struct("item", F.xxhash64("text").alias("version")))
-    wanted = find_seeds(items, "key", "text", seed).withColumnsRenamed({"id": "key", "at": "item_at", "words": "item_words"})
+    wanted = find_seeds(items, "key", "text", seed).withColumnRenamed("id", "key")
+    whole = wanted.groupBy("key").agg(F.first("words").alias("item_words"), F.array_sort(F.collect_list(F.struct("at", "seed"))).alias("item_seeds"))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL")
     texts = texts.select(F.struct("id", F.xxhash64("text").alias("version")).alias("id"), "text")
     found = find_seeds(texts, "id", "text", seed, key_bitmap(wanted, "seed")).drop("words")
@@ -94,21 +110,20 @@ def benchmark_overlap(
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tiles = []
-            for hits in batch["hits"]:
-                hits = hits.values
-                tiles.append(tile(hits.field("at").to_numpy(), hits.field("item_at").to_numpy(), seed))
+            for pair in zip(batch["doc_seeds"], batch["item_seeds"]):
+                (doc_at, doc_seeds), (item_at, item_seeds) = ([x.values.field(c).to_numpy() for c in ("at", "seed")] for x in pair)
+                tiles.append(tile(doc_at, doc_seeds.view(np.uint64), item_at, item_seeds.view(np.uint64), seed))
             shaped = [[{"doc_at": a, "item_at": b, "words": n} for a, b, n in t] for t in tiles]
             kind = pa.list_(pa.struct({"doc_at": pa.int64(), "item_at": pa.int64(), "words": pa.int64()}))
             covered = pa.array([sum(n for _, _, n in t) for t in tiles], pa.int64())
             yield pa.RecordBatch.from_arrays([batch["id"], batch["item"], batch["item_words"], covered, pa.array(shaped, kind)],
                                              ["id", "item", "item_words", "covered_words", "tiles"])
 
-    hits = found.join(wanted, "seed").distinct().groupBy("id", "key").agg(
-        F.first("item_words").alias("item_words"), F.collect_list(F.struct("at", "item_at")).alias("hits")
-    )
-    hits = hits.where(F.size("hits") * seed >= coverage * F.col("item_words"))  # a seed covers that many words at most
+    hits = found.distinct().join(wanted.select("seed", "key").distinct(), "seed")
+    hits = hits.groupBy("id", "key").agg(F.array_sort(F.collect_list(F.struct("at", "seed"))).alias("doc_seeds")).join(whole, "key")
+    hits = hits.where(F.size("doc_seeds") * seed >= coverage * F.col("item_words"))  # a seed covers that many words at most
     kinds = [hits.selectExpr("id.id", "key.item").schema[c].dataType.simpleString() for c in ("id", "item")]
-    tiled = hits.select(F.col("id.id").alias("id"), F.col("key.item").alias("item"), "item_words", "hits").mapInArrow(
+    tiled = hits.select(F.col("id.id").alias("id"), F.col("key.item").alias("item"), "item_words", "doc_seeds", "item_seeds").mapInArrow(
         cover, f"id {kinds[0]}, item {kinds[1]}, item_words long, covered_words long, tiles array<struct<doc_at: long, item_at: long, words: long>>"
     )
     share = F.col("covered_words") / F.col("item_words")

@@ -209,7 +209,7 @@ def write_ids(
     )
     files.write.parquet(f"{folder}/files")
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    return spark.read.parquet(f"{folder}/files").withColumn("start", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
+    return spark.read.schema(files.schema).parquet(f"{folder}/files").withColumn("start", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
 
 
 def read_documents(files: DataFrame, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.llm import decontamination, languages, mixing, packed_ids, pseudonyms, repeats, simhash, token_counts
+from eventloom.llm import decontamination, languages, mixing, packed_ids, pseudonyms, repeats, simhash, token_counts, trie_model, vector_groups
 from eventloom.sources.tables import read_table
 from eventloom.sources.workspace import run_folder
 
@@ -77,3 +77,16 @@ def near_copies(spark: SparkSession, tables: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """Tokens of every document, and which ones exceed a context of 1024."""
     return token_counts.count_tokens(read_table(spark, tables, "documents"), tokenizer("byte_bpe_50k.json", tokenizers), limit=1024)
+
+
+def document_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Log-probability of every document under a word-pair model learned from all outside fold 2 of 7."""
+    docs = read_table(spark, tables, "documents", ["doc_id", "text"])
+    model = trie_model.fit_model(docs.where(fold("doc_id", 7) != 2), run_folder(spark, "trie"))
+    scored = trie_model.score_texts(docs, model)
+    return scored.select("*", (fold("doc_id", 7) == 2).alias("held_out"), F.lit(model.tokens).cast("long").alias("train_tokens"))
+
+
+def vector_groups_by_label(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of embeddings with equal labels linked by a cosine of 0.98 or more."""
+    return vector_groups.group_vectors(read_table(spark, tables, "embeddings"), cosine=0.98)

@@ -60,7 +60,7 @@ def find_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id", t
     )
     folder = run_folder(spark, "repeats")
     found.write.parquet(folder)
-    found = spark.read.parquet(folder)
+    found = spark.read.schema(found.schema).parquet(folder)
     earliest = found.groupBy("stretch").agg(F.min("id").alias("earliest"))
     repeated = found.join(earliest, "stretch").where("earliest < id")
 
