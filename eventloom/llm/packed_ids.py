@@ -118,24 +118,27 @@ class IdFile:
 class TextEncoder:
     """Encodes texts with the tokenizers library, without special tokens added.
 
-    ``words_apart`` says that the tokenizer drops white space and never joins
-    what it parts; each distinct word is then encoded once and remembered.
+    ``separator`` may be given for a tokenizer that drops white space: a letter
+    or digit that is always a token of its own, whatever stands beside it. Each
+    distinct word is then encoded once and remembered; new words are encoded
+    many at a time, with the separator between them.
     """
 
-    def __init__(self, tokenizer_json: str, words_apart: bool):
+    def __init__(self, tokenizer_json: str, separator: str | None):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._apart = words_apart
+        self._separator = separator
+        self._separator_id = self._tokenizer.encode(separator, add_special_tokens=False).ids[0] if separator else None
         self.bits = max(1, (self._tokenizer.get_vocab_size(with_added_tokens=True) - 1).bit_length())
         self._forget()
 
     def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, each text followed by ``end_id``, and how many each text has."""
-        if not self._apart:
+        if not self._separator:
             found = [e.ids + [end_id] for e in self._tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
             return np.array([i for ids in found for i in ids], np.uint32), np.array([len(ids) for ids in found])
         if len(self._number) > _REMEMBER:
@@ -143,10 +146,10 @@ class TextEncoder:
         words = [(t or "").encode().split() for t in texts]
         new = list(set().union(*words).difference(self._number))
         if new:
-            found = [e.ids for e in self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
+            new, ids, lengths = self._encode_words(new)
             self._number.update(zip(new, range(len(self._lengths), len(self._lengths) + len(new))))
-            self._lengths = np.append(self._lengths, [len(ids) for ids in found])
-            self._ids = np.append(self._ids, np.array([i for ids in found for i in ids], np.uint32))
+            self._lengths = np.append(self._lengths, lengths)
+            self._ids = np.append(self._ids, ids)
             self._starts = np.cumsum(self._lengths) - self._lengths
         for text in words:
             text.append(b"")  # numbered 0, stands for the end id
@@ -159,20 +162,37 @@ class TextEncoder:
         ids[before[last]] = end_id
         return ids, np.add.reduceat(lengths, last - n_words + 1) if len(texts) else np.zeros(0, np.int64)
 
+    def _encode_words(self, words: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """The words in another order, all their ids end to end, and how many each word has."""
+        sign = self._separator.encode()
+        plain = [w for w in words if sign not in w]
+        others = [w for w in words if sign in w]
+        joined = [sign.join([*plain[i : i + 100], b""]).decode() for i in range(0, len(plain), 100)]
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), np.uint32)
+        ends = np.flatnonzero(ids == self._separator_id)
+        lengths = np.diff(ends, prepend=-1) - 1
+        single = [e.ids for e in self._tokenizer.encode_batch([w.decode() for w in others], add_special_tokens=False)]
+        return (
+            plain + others,
+            np.concatenate((np.delete(ids, ends), np.array([i for x in single for i in x], np.uint32))),
+            np.concatenate((lengths, np.array([len(x) for x in single], np.int64))),
+        )
+
     def _forget(self) -> None:
         self._number = {b"": 0}
         self._lengths, self._starts, self._ids = np.ones(1, np.int64), np.zeros(1, np.int64), np.zeros(1, np.uint32)
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str, words_apart: bool) -> TextEncoder:
+def _encoder(tokenizer_json: str, separator: str | None) -> TextEncoder:
     """One encoder for all tasks of a worker process, which then share its remembered words."""
-    return TextEncoder(tokenizer_json, words_apart)
+    return TextEncoder(tokenizer_json, separator)
 
 
 def write_ids(
     docs: DataFrame, folder: str, tokenizer_json: str, end_id: int, order: list[Column] | None = None,
-    id_column: str = "doc_id", text_column: str = "text", words_apart: bool = False,
+    id_column: str = "doc_id", text_column: str = "text", separator: str | None = None,
 ) -> DataFrame:
     """Encodes every text and writes the ids to new files in ``folder``, in ascending order of ``order`` (default: the id).
 
@@ -193,7 +213,7 @@ def write_ids(
                 store.create_dir(root, recursive=True)
                 name = f"ids-{task.partitionId():06d}.bin"
                 private = f"{root}/.{name}.{task.taskAttemptId()}"
-                encoder = _encoder(spec.value, words_apart)
+                encoder = _encoder(spec.value, separator)
                 writer = IdFileWriter(store.open_output_stream(private), encoder.bits)
             ids, lengths = encoder.encode(batch["text"].to_pylist(), end_id)
             writer.add([-1 if i is None else i for i in batch["id"].to_pylist()], ids, lengths)

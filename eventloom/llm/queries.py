@@ -64,7 +64,7 @@ def packed_token_ids(spark: SparkSession, tables: str, tokenizers: str | None =
     """Writes the token ids of all documents as packed files, in order of doc_id, and reads them back."""
     folder = run_folder(spark, "token_ids")
     files = packed_ids.write_ids(
-        read_table(spark, tables, "documents"), folder, tokenizer("word_bpe_49k.json", tokenizers), end_id=2, words_apart=True
+        read_table(spark, tables, "documents"), folder, tokenizer("word_bpe_49k.json", tokenizers), end_id=2, separator="0"
     )
     return packed_ids.read_documents(files, folder)
 

@@ -12,7 +12,7 @@ from eventloom.sources.workspace import run_folder
 
 def tokens(docs, read):
     folder = run_folder(docs.sparkSession, "test-ids")
-    return packed_ids.read_documents(packed_ids.write_ids(docs, folder, read("word_bpe_49k.json"), 2, words_apart=True), folder)
+    return packed_ids.read_documents(packed_ids.write_ids(docs, folder, read("word_bpe_49k.json"), 2, separator="0"), folder)
 
 
 def scores(docs, read):

@@ -17,7 +17,7 @@ from eventloom.sources.workspace import run_folder
 
 #: Made-up texts with odd white space, marks, signs and the tokenizers' own special strings.
 ODD = [
-    "", None, "  lead\t\ttail \n", "aaaaaaaaaaaaa aaa", "I'll don't WE'VE", "x\x1fy \x85z w", "é é ́x 漢字 🎉🎉", "12 345,67 !!! ...",
+    "", None, "  lead\t\ttail \n", "aaaaaaaaaaaaa aaa", "I'll don't WE'VE", "x\x1fy \x85z w", "é é ́x 漢字 🎉🎉", "12 305,60 0a0 ́0 !!! ...", "0",
     "<|endoftext|>in<|endoftext|> <|startoftext|>", "İstanbul ΣΑΣ ß", "word " * 3000, "w" * 3000, "end   　",
 ]
 
@@ -54,12 +54,12 @@ def test_any_range_of_a_file_can_be_read(monkeypatch):
         assert (file.ids(start, end) == ids[start:end]).all()
 
 
-@pytest.mark.parametrize("words_apart", [True, False])
-def test_written_ids_equal_the_library(spark, documents, tokenizer_file, words, words_apart):
+@pytest.mark.parametrize("separator", ["0", None])
+def test_written_ids_equal_the_library(spark, documents, tokenizer_file, words, separator):
     spec = tokenizer_file("word_bpe_49k.json")
     texts = ODD + [words(k, 300) for k in range(20)]
     folder = run_folder(spark, "test-ids")
-    files = packed_ids.write_ids(documents(texts).repartition(5), folder, spec, end_id=2, words_apart=words_apart)
+    files = packed_ids.write_ids(documents(texts).repartition(5), folder, spec, end_id=2, separator=separator)
     found = packed_ids.read_documents(files, folder).orderBy("doc_id").collect()
     library, start = Tokenizer.from_str(spec), 0
     for row, text in zip(found, texts, strict=True):
