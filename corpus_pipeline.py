@@ -58,7 +58,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tables: str) -> Data
     except AnalysisException:
         order = None
     folder = run_folder(spark, "token_ids")
-    files = packed_ids.write_ids(docs, folder, tokenizer("word_bpe_49k.json"), end_id=2, order=order, words_apart=True)
+    files = packed_ids.write_ids(docs, folder, tokenizer("word_bpe_49k.json"), end_id=2, order=order, separator="0")
     return packed_ids.read_documents(files, folder)
 
 
