@@ -13,7 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.llm.text import pieces, text_bytes
@@ -25,19 +26,17 @@ UNKNOWN = "und"
 _LETTERS = np.array([i if i >= 128 or chr(i).isalpha() else 32 for i in range(256)], np.uint32)
 
 
-def _spaced(text: str | Column) -> Column:
-    return F.concat(F.lit(" "), F.lower(text), F.lit(" "))
-
-
-def _grams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, number and count of the trigrams with a letter in the middle, by row."""
-    data, at = text_bytes(batch["text"])
+def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, number and count of the trigrams with a letter in the middle, by text; case does not matter."""
+    texts = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
+    space = pa.scalar(" ", pa.large_string())
+    data, at = text_bytes(pc.binary_join_element_wise(space, texts, space, pa.scalar("", pa.large_string())))
     letters = _LETTERS[data]
     if len(letters) < 3:
         return (np.zeros(0, np.int64),) * 3
     code = (letters[:-2] << np.uint32(16)) | (letters[1:-1] << np.uint32(8)) | letters[2:]
     bucket = (code * np.uint32(0x9E3779B1)) >> np.uint32(16)
-    row = np.repeat(np.arange(len(batch), dtype=np.uint64), np.diff(at))[1:-1]
+    row = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(at))[1:-1]
     key = np.sort(((row << np.uint64(16)) | bucket)[letters[1:-1] != 32])
     first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1]))) if len(key) else np.zeros(0, np.int64)
     return (key[first] >> np.uint64(16)).astype(np.int64), (key[first] & np.uint64(0xFFFF)).astype(np.int64), np.diff(np.append(first, len(key)))
@@ -53,7 +52,7 @@ def learn_languages(labelled: DataFrame, text_column: str = "text", language_col
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in pieces(batches):
-            row, bucket, n = _grams(batch)
+            row, bucket, n = _grams(batch["text"])
             languages, number = np.unique(np.array(batch["lang"].to_pylist(), object).astype(str), return_inverse=True)
             for i, language in enumerate(languages.tolist()):
                 own = number[row] == i
@@ -63,7 +62,7 @@ def learn_languages(labelled: DataFrame, text_column: str = "text", language_col
             seen = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array([language] * len(seen), pa.string()), pa.array(seen), pa.array(total[seen])], ["lang", "bucket", "n"])
 
-    rows = labelled.select(_spaced(text_column).alias("text"), F.col(language_column).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
+    rows = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
     counts = rows.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(set(counts["lang"].to_pylist()))
     number = {language: i for i, language in enumerate(languages)}
@@ -106,6 +105,10 @@ def mixture(rows: np.ndarray, likelihood: np.ndarray, counts: np.ndarray, n: int
     return share
 
 
+def _with_text(batch: pa.RecordBatch, text_column: str) -> pa.RecordBatch:
+    return batch if "text" in batch.schema.names else batch.append_column("text", pc.struct_field(batch["kept"], text_column))
+
+
 def identify_languages(
     docs: DataFrame, languages: list[str], log_likelihood: np.ndarray, penalty: float = 1.0,
     text_column: str = "text", keep: tuple[str, ...] = ("doc_id",),
@@ -122,8 +125,8 @@ def identify_languages(
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, chance = model.value
-        for batch in pieces(batches):
-            row, bucket, n = _grams(batch)
+        for batch in (part for whole in batches for part in pieces([_with_text(whole, text_column)])):
+            row, bucket, n = _grams(pc.if_else(batch["lettered"], batch["text"], None))
             share = mixture(row, chance[:, bucket], n, len(batch), penalty) if names else np.zeros((1, len(batch)), np.float32)
             best, top = share.argmax(0), share.max(0)
             used = [[{"lang": names[i], "share": float(share[i, k])} for i in np.flatnonzero(share[:, k])] for k in range(len(batch))]
@@ -133,8 +136,9 @@ def identify_languages(
                 ["kept", "lang_pred", "score", "languages"],
             )
 
-    lettered = F.when(F.col(text_column).rlike(r"\p{L}"), _spaced(text_column))
-    rows = docs.select(F.struct(*keep).alias("kept"), lettered.alias("text"))
+    lettered = F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False)).alias("lettered")
+    text = [] if text_column in keep else [F.col(text_column).alias("text")]  # large texts are not sent twice
+    rows = docs.select(F.struct(*keep).alias("kept"), lettered, *text)
     kind = rows.schema["kept"].dataType.simpleString()
     out = rows.mapInArrow(predict, f"kept {kind}, lang_pred string, score double, languages array<struct<lang: string, share: double>>")
     return out.select("kept.*", "lang_pred", "score", "languages")

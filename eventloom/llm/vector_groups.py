@@ -25,7 +25,7 @@ from eventloom.sources.workspace import ensure_checkpoint_dir
 #: Vectors that the centres are fitted on at most.
 SAMPLE = 10_000
 #: Vectors in a cell, about, and rows of a block at most, about.
-CELL, BLOCK = 4096, 1024
+CELL, BLOCK = 4096, 2048
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
