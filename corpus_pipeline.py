@@ -20,9 +20,11 @@ from eventloom.sources.workspace import run_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drops documents in no language, such as empty ones and bare numbers; a missing ``lang`` becomes the one found."""
     names, likelihood = languages.learn_languages(docs)
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    found = languages.identify_languages(rows, names, likelihood, keep=("row",)).where(F.col("lang_pred") != languages.UNKNOWN)
-    return found.select(F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row")).select("row.*")
+    numbered = {name: f"c{i}" for i, name in enumerate(docs.columns)}  # so that no column clashes with a result
+    rows = docs.toDF(*numbered.values())
+    found = languages.identify_languages(rows, names, likelihood, text_column=numbered["text"], keep=tuple(rows.columns))
+    found = found.where(F.col("lang_pred") != languages.UNKNOWN).withColumn(numbered["lang"], F.coalesce(numbered["lang"], "lang_pred"))
+    return found.select(*[F.col(c).alias(name) for name, c in numbered.items()])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
