@@ -26,11 +26,9 @@ UNKNOWN = "und"
 _LETTERS = np.array([i if i >= 128 or chr(i).isalpha() else 32 for i in range(256)], np.uint32)
 
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, number and count of the trigrams with a letter in the middle, by text; case does not matter."""
-    texts = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
-    space = pa.scalar(" ", pa.large_string())
-    data, at = text_bytes(pc.binary_join_element_wise(space, texts, space, pa.scalar("", pa.large_string())))
+    data, at = text_bytes(pa.array([f" {text.lower()} " if text else "" for text in texts], pa.large_string()))
     letters = _LETTERS[data]
     if len(letters) < 3:
         return (np.zeros(0, np.int64),) * 3
@@ -52,7 +50,7 @@ def learn_languages(labelled: DataFrame, text_column: str = "text", language_col
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in pieces(batches):
-            row, bucket, n = _grams(batch["text"])
+            row, bucket, n = _grams(batch["text"].to_pylist())
             languages, number = np.unique(np.array(batch["lang"].to_pylist(), object).astype(str), return_inverse=True)
             for i, language in enumerate(languages.tolist()):
                 own = number[row] == i
@@ -126,7 +124,7 @@ def identify_languages(
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, chance = model.value
         for batch in (part for whole in batches for part in pieces([_with_text(whole, text_column)])):
-            row, bucket, n = _grams(pc.if_else(batch["lettered"], batch["text"], None))
+            row, bucket, n = _grams([text if lettered else None for text, lettered in zip(batch["text"].to_pylist(), batch["lettered"].to_pylist())])
             share = mixture(row, chance[:, bucket], n, len(batch), penalty) if names else np.zeros((1, len(batch)), np.float32)
             best, top = share.argmax(0), share.max(0)
             used = [[{"lang": names[i], "share": float(share[i, k])} for i in np.flatnonzero(share[:, k])] for k in range(len(batch))]
