@@ -13,9 +13,8 @@ at most one round and plans never grow with the number of rounds.
   is proportional to the solution of x = 1 + 0.85 * M x; that system is solved
   by iteration (exact after depth+1 rounds on a forest of forks) and scaled to
   sum to one.
-* ``actor_repo_components`` - min-label propagation over the bipartite
-  actor-repository graph; actors with thousands of repositories are reduced by
-  partial aggregation, not gathered into one task.
+* ``actor_repo_components`` - star contraction of the bipartite
+  actor-repository graph (``eventloom.operators.components``).
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventloom.operators.components import connected_components
 from eventloom.sources.workspace import ensure_checkpoint_dir
 
 FORKEE_DDL = "forkee STRUCT<id: BIGINT>"
@@ -41,17 +41,20 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def fork_tree_roots(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def fork_tree_roots(edges: DataFrame) -> DataFrame:
     """Per forked repository: the root it descends from and its distance in fork steps.
 
-    A child with several parents follows the smallest parent id. Children on
-    a cycle have no root and are left out.
+    A child with several parents follows the smallest parent id. Children on a
+    cycle, or below one, have no root and are left out: they are the ones whose
+    jumps have grown past the number of nodes and still have not ended.
     """
     parent = edges.groupBy("child").agg(F.min("parent").alias("anc")).select(
-        F.col("child").alias("node"), "anc", F.lit(1).alias("depth")
+        F.col("child").alias("node"), "anc", F.lit(1).cast("long").alias("depth")
     )
     state = _cut(parent)
-    for _ in range(max_rounds):
+    nodes, reach = state.count(), 1
+    while reach <= nodes:
+        reach *= 2
         a, b = state.alias("a"), state.alias("b")
         joined = a.join(b, F.col("a.anc") == F.col("b.node"), "left")
         moved = joined.where(F.col("b.node").isNotNull()).limit(1).count()
@@ -69,14 +72,18 @@ def fork_tree_roots(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     return resolved.select(F.col("node").alias("repo_id"), F.col("anc").alias("root_id"), F.col("depth").cast("int"))
 
 
-def fork_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 500) -> DataFrame:
-    """Stationary PageRank of every repository on a fork edge, edges from child to parent."""
+def fork_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
+    """Stationary PageRank of every repository on a fork edge, edges from child to parent.
+
+    Ends when no rank changes by more than the share ``tol`` of itself; each
+    round shrinks the change by ``damping``, so it does end.
+    """
     nodes = edges.select(F.col("child").alias("node")).union(edges.select(F.col("parent").alias("node"))).distinct()
     nodes = _cut(nodes)
     out_deg = edges.groupBy("child").agg(F.count(F.lit(1)).alias("deg"))
     weighted = _cut(edges.join(out_deg, "child").select("child", "parent", (F.lit(1.0) / F.col("deg")).alias("w")))
     x = _cut(nodes.select("node", F.lit(1.0).alias("x")))
-    for _ in range(max_rounds):
+    while True:
         contrib = (
             weighted.join(x.withColumnRenamed("node", "child"), "child")
             .groupBy("parent")
@@ -86,7 +93,7 @@ def fork_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_r
             "node", (F.lit(1.0) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("x")
         )
         new = _cut(new)
-        change = new.join(x.withColumnRenamed("x", "old"), "node").agg(F.max(F.abs(F.col("x") - F.col("old")))).first()[0]
+        change = new.join(x.withColumnRenamed("x", "old"), "node").agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x"))).first()[0]
         x = new
         if change is None or change <= tol:
             break
@@ -103,20 +110,10 @@ def actor_repo_edges(events: DataFrame) -> DataFrame:
     )
 
 
-def connected_repo_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_repo_components(edges: DataFrame) -> DataFrame:
     """Components of the bipartite actor-repository graph, labelled by their smallest repo id."""
-    edges = _cut(edges)
-    label = _cut(edges.select("repo_id").distinct().select("repo_id", F.col("repo_id").alias("label")))
-    for _ in range(max_rounds):
-        actor_label = edges.join(label, "repo_id").groupBy("actor_id").agg(F.min("label").alias("label"))
-        reached = edges.join(actor_label, "actor_id").groupBy("repo_id").agg(F.min("label").alias("reached"))
-        new = label.join(reached, "repo_id", "left").select(
-            "repo_id", F.least("label", F.coalesce("reached", "label")).alias("label"), (F.col("reached") < F.col("label")).alias("moved")
-        )
-        new = _cut(new)
-        moved = new.where("moved").limit(1).count()
-        label = new.drop("moved")
-        if moved == 0:
-            break
-    sizes = label.groupBy("label").agg(F.count(F.lit(1)).alias("repos"))
-    return label.join(sizes, "label").select("repo_id", F.col("label").alias("component_id"), "repos")
+    # Both kinds of ids count from low numbers: even nodes are repositories, odd ones actors.
+    pairs = edges.select((F.col("repo_id") * 2).alias("a"), (F.col("actor_id") * 2 + 1).alias("b"))
+    found = connected_components(pairs, "a", "b").where("node % 2 = 0").select((F.col("node") / 2).cast("long").alias("repo_id"), "component")
+    labels = found.groupBy("component").agg(F.min("repo_id").alias("component_id"), F.count(F.lit(1)).alias("repos"))
+    return found.join(labels, "component").select("repo_id", "component_id", "repos")
