@@ -10,6 +10,7 @@ overwrite), so a repeated or restarted run replaces only what it writes.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,11 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
 def reports_as_json(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """The user daily report written as JSON lines (dates as yyyy-MM-dd), overwriting; read back."""
     report = reports.user_daily_report(_events(spark, tables))
@@ -74,7 +80,7 @@ def write_single_csv(df: DataFrame, path: str) -> str:
     into a staging folder of this call, which is then renamed to ``path``.
     """
     spark = df.sparkSession
-    staging = f"{path}.parts"
+    staging = f"{path}.{uuid.uuid4().hex}.parts"
     df.repartition(1).write.mode("errorifexists").options(**CSV_DIALECT).option("header", "true").csv(staging)
     src_dir, fs = _hadoop_path(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(src_dir) if s.getPath().getName().startswith("part-")]
@@ -88,49 +94,53 @@ def write_single_csv(df: DataFrame, path: str) -> str:
 
 
 def report_csv_with_header(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """The repository daily report as one CSV file with a header; read back with the same dialect."""
+    """The repository daily report as one CSV file with a header; read back with the same dialect.
+
+    A further run into the same folder keeps the earlier file and numbers its own.
+    """
     report = reports.repo_daily_report(_events(spark, tables))
-    path = write_single_csv(report, f"{_out(spark, out, 'report_csv')}/repo_aggregates.csv")
+    folder, run = _out(spark, out, "report_csv"), 1
+    while _exists(spark, path := f"{folder}/repo_aggregates{f'_{run}' if run > 1 else ''}.csv"):
+        run += 1
+    write_single_csv(report, path)
     return spark.read.schema(report.schema).options(**CSV_READ).option("header", "true").csv(path)
 
 
-def daily_report_backfill(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+def daily_report_backfill(
+    spark: SparkSession, tables: str, out: str | None = None, again: list[dt.date] | None = None, days_per_commit: int = 7
+) -> DataFrame:
     """Both daily reports over the whole history, one output partition per day.
 
-    Days are recorded in ``days_done`` only after both reports for them are
-    committed; a restart skips those days and continues with the rest, which
-    are written with dynamic partition overwrite, so re-running a day replaces
-    only that day.
+    Some days at a time are written and then recorded in ``days_done`` with
+    their number of events, so a restart continues with the rest. A day that has
+    other events than recorded, such as late ones, is written anew, as are the
+    days in ``again``. Dynamic partition overwrite replaces only those days.
     """
     out = _out(spark, out, "daily_report_backfill")
     events = _events(spark, tables)
-    # The finished days number at most the days of the calendar span: a bounded list.
-    done = [r.date for r in _finished_days(spark, f"{out}/days_done").collect()]
     day = event_date("created_at")
-    todo = events.where(~day.isin(done)) if done else events
-    for name, report in (
-        ("repo_aggregates", reports.repo_daily_report(todo)),
-        ("user_aggregates", reports.user_daily_report(todo)),
-    ):
-        report.write.mode("overwrite").options(**DYNAMIC).partitionBy("date").parquet(f"{out}/{name}")
-    todo.select(day.alias("date")).where(F.col("date").isNotNull()).distinct().write.mode("append").parquet(
-        f"{out}/days_done"
-    )
-    repo = spark.read.parquet(f"{out}/repo_aggregates").groupBy("date").agg(F.count(F.lit(1)).alias("repo_rows"))
-    user = spark.read.parquet(f"{out}/user_aggregates").groupBy("date").agg(F.count(F.lit(1)).alias("user_rows"))
-    return repo.join(user, "date", "full").select(
-        "date", F.coalesce("repo_rows", F.lit(0)).alias("repo_rows"), F.coalesce("user_rows", F.lit(0)).alias("user_rows")
+    now = events.groupBy(day.alias("date")).agg(F.count(F.lit(1)).alias("n_events")).where("date IS NOT NULL")
+    todo = now
+    if _exists(spark, f"{out}/days_done"):
+        done = spark.read.parquet(f"{out}/days_done").where(~F.col("date").isin(again or []))
+        todo = now.join(done, ["date", "n_events"], "left_anti")
+    days = todo.orderBy("date").collect()  # one row per calendar day
+    made = {"repo_aggregates": reports.repo_daily_report, "user_aggregates": reports.user_daily_report}
+    for at in range(0, len(days), days_per_commit):
+        group = days[at : at + days_per_commit]
+        part = events.where(day.isin([r.date for r in group]))
+        for name, report in made.items():
+            report(part).write.mode("overwrite").options(**DYNAMIC).partitionBy("date").parquet(f"{out}/{name}")
+        spark.createDataFrame(group, now.schema).write.mode("append").parquet(f"{out}/days_done")
+    counts = []
+    for name, report in made.items():
+        rows = spark.read.schema(report(events).schema).parquet(f"{out}/{name}") if days or _exists(spark, f"{out}/{name}") else report(events)
+        counts.append(rows.groupBy("date").agg(F.count(F.lit(1)).alias(name)))
+    return counts[0].join(counts[1], "date", "full").select(
+        "date", F.coalesce("repo_aggregates", F.lit(0)).alias("repo_rows"), F.coalesce("user_aggregates", F.lit(0)).alias("user_rows")
     )
 
 
-def _finished_days(spark: SparkSession, path: str) -> DataFrame:
-    """Days recorded under ``path`` (none when nothing is)."""
-    p, fs = _hadoop_path(spark, path)
-    if not fs.exists(p):
-        return spark.createDataFrame([], "date DATE")
-    return spark.read.parquet(path).select("date").distinct()
-
-
 def landing_to_events_table(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Every valid event line in the stored event-table layout, partitioned by archive hour.
 
@@ -234,14 +244,19 @@ def incremental_report_upsert(spark: SparkSession, tables: str, out: str | None
     """Build the user daily report from history, then merge every newly landed event into it.
 
     Each version of the table is written to its own folder (a reader of the
-    previous version is never disturbed); the latest version is returned.
+    previous version is never disturbed); the latest version is returned. A
+    further run merges into the latest version that was finished.
     """
     out = _out(spark, out, "incremental_report_upsert")
-    history = _events(spark, tables)
-    reports.user_daily_report(history).write.parquet(f"{out}/v0")
+    history, version = _events(spark, tables), 0
+    if not _exists(spark, f"{out}/v0/_SUCCESS"):
+        reports.user_daily_report(history).write.mode("overwrite").parquet(f"{out}/v0")
+    while _exists(spark, f"{out}/v{version + 1}/_SUCCESS"):
+        version += 1
     batch = _landed_report_events(spark, tables)
-    upsert_user_report(spark.read.parquet(f"{out}/v0"), history, batch).write.parquet(f"{out}/v1")
-    return spark.read.parquet(f"{out}/v1")
+    merged = upsert_user_report(spark.read.parquet(f"{out}/v{version}"), history, batch)
+    merged.write.mode("overwrite").parquet(f"{out}/v{version + 1}")
+    return spark.read.parquet(f"{out}/v{version + 1}")
 
 
 class StopRequested(RuntimeError):
@@ -282,7 +297,7 @@ def process_in_landing_order(
     )
     staging = f"{out}/_staging/{uuid.uuid4().hex}"
     lines.join(groups, "file_name").write.partitionBy("commit_group").parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema("file_name STRING, line_no INT, line STRING, commit_group INT").parquet(staging)
     done = 0
     for i in range(0, len(order), files_per_commit):
         group = order[i : i + files_per_commit]

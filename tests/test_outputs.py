@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import json
 import os
@@ -81,6 +82,24 @@ def test_compact_jsonl(spark, folder, scratch_dir):
     assert 1 <= len(glob.glob(f"{scratch_dir}/lines/*.gz")) <= 3
 
 
+def test_backfill_counts_late_events_and_chosen_days_again(spark, folder, scratch_dir):
+    events = spark.read.parquet(f"{folder}/activity_events.parquet")
+    late = F.col("created_at").startswith("2024-03-05T1")
+    events.where(~late).write.parquet(f"{scratch_dir}/t/activity_events.parquet")
+    jobs.daily_report_backfill(spark, f"{scratch_dir}/t", out=f"{scratch_dir}/out")
+    events.where(late).write.mode("append").parquet(f"{scratch_dir}/t/activity_events.parquet")
+    got = jobs.daily_report_backfill(spark, f"{scratch_dir}/t", out=f"{scratch_dir}/out", again=[dt.date(2024, 3, 9)])
+    assert rows_of(got) == rows_of(jobs.daily_report_backfill(spark, folder, out=f"{scratch_dir}/whole"))
+    redone = spark.read.parquet(f"{scratch_dir}/out/days_done").groupBy("date").count().where("count > 1").collect()
+    assert {r.date for r in redone} == {dt.date(2024, 3, 5), dt.date(2024, 3, 9)}
+
+
+def test_second_runs_into_the_same_folder(spark, folder, scratch_dir):
+    for job in (jobs.incremental_report_upsert, jobs.report_csv_with_header):
+        out = f"{scratch_dir}/{job.__name__}"
+        assert rows_of(job(spark, folder, out=out)) == rows_of(job(spark, folder, out=out))
+
+
 def test_incremental_report_upsert(spark, folder, scratch_dir):
     got = jobs.incremental_report_upsert(spark, folder, out=scratch_dir)
     history = read_table(spark, folder, "activity_events")
