@@ -100,7 +100,10 @@ def week_start(d: str | Column) -> Column:
 
 def ntz_epoch_micros(c: str | Column) -> Column:
     """Microseconds since the epoch of a ``TIMESTAMP_NTZ`` holding UTC wall-clock time."""
-    return F.timestamp_diff("MICROSECOND", epoch_ntz(), _col(c))
+    c = _col(c)
+    days = F.datediff(c.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.extract(F.lit("SECOND"), c) * 1_000_000  # with its fraction
+    return (days * 24 + F.hour(c)) * 3_600_000_000 + F.minute(c) * F.lit(60_000_000).cast("long") + seconds.cast("long")
 
 
 def ntz_epoch_seconds(c: str | Column) -> Column:

@@ -26,7 +26,7 @@ MALFORMED = "malformed"
 
 def _make_kind_udf():
     def kind(lines: pd.Series) -> pd.Series:
-        decode = json.JSONDecoder().decode
+        decode = json.JSONDecoder(parse_int=str).decode  # integers of any length are valid, and their value isn't needed
 
         def one(text):
             if text is None:

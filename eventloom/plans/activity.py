@@ -397,7 +397,7 @@ FROM activity_events WHERE {_H} IS NOT NULL AND type IS NOT NULL GROUP BY ALL
 
 def late_arrival_report(events: DataFrame) -> DataFrame:
     """Per archive-hour file: events in it, those created in an earlier hour, and the worst delay."""
-    from eventloom.functions.dates import archive_hour_start
+    from eventloom.functions.dates import archive_hour_start, ntz_epoch_micros
 
     ev = events.select(
         "id",
@@ -405,7 +405,7 @@ def late_arrival_report(events: DataFrame) -> DataFrame:
         created_hour("created_at").alias("created"),
     ).where(F.col("created").isNotNull())
     file_start = archive_hour_start("file_hour")
-    late_hours = F.timestamp_diff("HOUR", F.col("created"), file_start)
+    late_hours = ((ntz_epoch_micros(file_start) - ntz_epoch_micros("created")) / 3_600_000_000).cast("long")
     is_late = F.col("created") < file_start
     return ev.groupBy("file_hour").agg(
         F.count_distinct("id").alias("events"),

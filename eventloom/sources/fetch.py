@@ -40,6 +40,8 @@ def http_get(url: str, timeout: float) -> tuple[int, bytes]:
     except urllib.error.URLError as err:
         if url.startswith("file:") and isinstance(err.reason, FileNotFoundError):
             return 404, b""
+        if isinstance(err.reason, TimeoutError):  # a connection that was never made
+            raise err.reason from err
         raise OSError(str(err.reason)) from err
 
 
@@ -60,13 +62,13 @@ def fetch_archive(
 
     ``manifest`` needs ``request_id``, ``archive_hour`` and ``url``. Files are
     named by archive hour and ``run_id``, so a re-fetch lands beside earlier
-    runs instead of replacing them.
+    runs instead of replacing them. URLs are spread over ``parallelism`` tasks,
+    by default a few per core, as they mostly wait.
     """
     get = transport or http_get
     folder = landing_dir.rstrip("/")
     urls = manifest.select("request_id", "archive_hour", "url").dropDuplicates(["url"])
-    if parallelism:
-        urls = urls.repartition(parallelism, "url")
+    urls = urls.repartition(parallelism or 4 * manifest.sparkSession.sparkContext.defaultParallelism, "url")
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import socket

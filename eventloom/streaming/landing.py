@@ -35,12 +35,12 @@ FILES_SCHEMA = (
 
 
 def table_stream(spark: SparkSession, tables: str, name: str, schema: str, max_files_per_trigger: int | None = None):
-    """A file stream over the Parquet files of table ``name`` in folder ``tables``
-    (``<name>*.parquet``: the stored file and any files added beside it later)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """A file stream over table ``name`` in folder ``tables``: ``<name>*.parquet``, each a file
+    or a folder of part files, and whatever is added to them or beside them later."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables)
+    return reader.parquet(f"{tables.rstrip('/')}/{name}*.parquet")
 
 
 def landed_lines_stream(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None) -> DataFrame:
