@@ -161,8 +161,8 @@ def ingest_range(
     tables: str,
     start: str = LANDING_START,
     end: str = LANDING_END,
-    end_mode: str | None = "inclusive",
-    strict: bool = False,
+    end_mode: str | None = "last_hour",
+    strict: bool = True,
 ) -> DataFrame:
     """Parsed events of the landed files a date range selects (by default the whole landing span).
 
@@ -177,9 +177,9 @@ def daily_reports_run(
     tables: str,
     start: str = LANDING_START,
     end: str = LANDING_END,
-    end_mode: str | None = "inclusive",
+    end_mode: str | None = "last_hour",
     run_label: str | None = None,
-    strict: bool = False,
+    strict: bool = True,
     out: str | None = None,
 ) -> DataFrame:
     """The whole run: choose and validate the range's files, parse, and write both reports as CSV.
@@ -210,6 +210,16 @@ def daily_reports_run(
     return spark.createDataFrame(rows, "report STRING, path STRING, n_rows BIGINT")
 
 
+def ingest_landed_span(spark: SparkSession, tables: str) -> DataFrame:
+    """Parsed events of the whole landing span; invalid lines are left out."""
+    return ingest_range(spark, tables, end_mode="inclusive", strict=False)
+
+
+def report_landed_span(spark: SparkSession, tables: str) -> DataFrame:
+    """Both reports of the whole landing span; invalid lines go to quarantine."""
+    return daily_reports_run(spark, tables, end_mode="inclusive", strict=False)
+
+
 def union_shards(spark: SparkSession, tables: str) -> DataFrame:
     """History events and newly landed event lines in one table, aligned by field name.
 

@@ -158,10 +158,10 @@ def test_manifest_modes(spark):
 
 
 def test_daily_reports_run(spark, folder, scratch_dir):
-    out = jobs.daily_reports_run(spark, folder, run_label="t", out=scratch_dir)
+    out = jobs.daily_reports_run(spark, folder, end_mode="inclusive", strict=False, run_label="t", out=scratch_dir)
     rows = {r.report: r for r in out.collect()}
     assert set(rows) == {"repo_aggregates", "user_aggregates"}
-    events = landing.as_nested_events(jobs.ingest_range(spark, folder))
+    events = landing.as_nested_events(jobs.ingest_landed_span(spark, folder))
     want = {
         "repo_aggregates": report_plans.repo_daily_report(events),
         "user_aggregates": report_plans.user_daily_report(events),
@@ -172,7 +172,7 @@ def test_daily_reports_run(spark, folder, scratch_dir):
         assert rows_of(written) == rows_of(df)
         assert rows[name].n_rows == df.count()
     with pytest.raises(ValueError):
-        jobs.daily_reports_run(spark, folder, run_label="strict", out=scratch_dir, strict=True)
+        jobs.daily_reports_run(spark, folder, end_mode="inclusive", run_label="strict", out=scratch_dir)
     assert not any(p.startswith("repo_aggregates_strict") for p in os.listdir(scratch_dir))
 
 
