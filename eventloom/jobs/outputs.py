@@ -335,12 +335,11 @@ def resume_after_stop(
 def run_range_requests(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Run both daily reports for every valid stored request and record each outcome.
 
-    All requests run as one job. Requests naming the same (start, end, mode)
-    share one computation: the reports are computed per distinct range, from
-    events first narrowed to distinct report tuples per archive hour and then
-    joined with the (range, hour) manifest, so each tuple is copied once per
-    distinct range covering its hour. The per-range reports are then joined to
-    the requests, range-partitioned by (request, key, day) and written
+    All requests run as one job. Reports are counted day by day, and what a range
+    holds of a day depends only on which of the archive hours with events of that
+    day it covers. Ranges mostly cover the same ones, so each day is counted once
+    per distinct set of hours, however many requests there are. The day reports
+    are then joined to the requests, range-partitioned by (request, key, day) and written
     partitioned by ``request_id``, one folder per request. Range partitioning
     keeps a request's rows in neighbouring tasks, so most requests get one file,
     while a request holding a large share of all rows is split over several
@@ -365,26 +364,35 @@ def run_range_requests(spark: SparkSession, tables: str, out: str | None = None)
         F.struct(F.col("actor.id").alias("id"), F.col("actor.login").alias("login")).alias("actor"),
         F.struct(F.col("repo.id").alias("id"), F.col("repo.name").alias("name")).alias("repo"),
     ).distinct()
-    joined = per_hour.join(hours, "archive_hour")
+    present = per_hour.select("archive_hour", "date").distinct()
+    covered = hours.join(present, "archive_hour")
+    covered.groupBy("range_id", "date").agg(F.array_sort(F.collect_set("archive_hour")).alias("hours")).select(
+        "range_id", F.xxhash64("date", "hours").alias("hour_set"), "hours", "date"
+    ).write.mode("overwrite").parquet(f"{out}/_ranges/hour_sets")
+    sets = spark.read.schema("range_id BIGINT, hour_set BIGINT, hours ARRAY<STRING>, date DATE").parquet(f"{out}/_ranges/hour_sets")
+    wanted = sets.dropDuplicates(["hour_set"]).select("hour_set", F.explode("hours").alias("hour"), F.col("date").alias("day"))
+    joined = per_hour.join(wanted, (F.col("archive_hour") == F.col("hour")) & F.col("date").eqNullSafe(F.col("day")))
     repo = activity_report(
-        joined, (("range_id", "range_id"), ("repo.id", "id"), ("repo.name", "name"), ("date", "date")),
+        joined, (("hour_set", "hour_set"), ("repo.id", "id"), ("repo.name", "name"), ("date", "date")),
         "actor.id", REPO_METRICS,
     )
     user = activity_report(
-        joined, (("range_id", "range_id"), ("actor.id", "id"), ("actor.login", "login"), ("date", "date")),
+        joined, (("hour_set", "hour_set"), ("actor.id", "id"), ("actor.login", "login"), ("date", "date")),
         "repo.id", USER_METRICS,
     )
     counts = []
+    of_range = sets.select("range_id", "hour_set")
     for name, report in (("repo_aggregates", repo), ("user_aggregates", user)):
         staged = f"{out}/_ranges/{name}"
         report.write.mode("overwrite").parquet(staged)
-        per_range = spark.read.parquet(staged)
+        per_day = spark.read.schema(report.schema).parquet(staged)
         # Every valid request is written on each run, so the whole table is replaced.
-        per_request = per_range.join(requests, "range_id").drop("range_id")
+        per_request = per_day.join(of_range.join(requests, "range_id").drop("range_id"), "hour_set").drop("hour_set")
         per_request.repartitionByRange("request_id", "id", "date").write.mode("overwrite").partitionBy(
             "request_id"
         ).parquet(f"{out}/{name}")
-        counts.append(per_range.groupBy("range_id").agg(F.count(F.lit(1)).alias(name)))
+        rows = per_day.groupBy("hour_set").agg(F.count(F.lit(1)).alias("n"))
+        counts.append(rows.join(of_range, "hour_set").groupBy("range_id").agg(F.sum("n").alias(name)))
     ok = F.col("status") == "ok"
     result = checked.withColumn("range_id", F.when(ok, range_id))
     for c in counts:
