@@ -12,7 +12,7 @@ from eventloom.functions.dates import ntz_epoch_micros
 from eventloom.functions.json_lines import json_line_kind
 from eventloom.jobs import landing as jobs
 from eventloom.operators.components import connected_components
-from eventloom.plans import graphs
+from eventloom.plans import graphs, payloads
 from eventloom.sources import fetch
 from eventloom.streaming import landing as streams
 from tests.compare import rows_of
@@ -79,3 +79,11 @@ def test_downloads_spread_over_tasks_and_tell_timeouts_apart(spark, monkeypatch)
     monkeypatch.setattr("urllib.request.urlopen", late)
     with pytest.raises(TimeoutError):
         fetch.http_get("https://archive.example.test/x", 1)
+
+
+def test_only_text_titles_have_words(spark):
+    """The payloads are made up."""
+    titles = ['12', '"Fix 12"', 'null', '{"a": "b"}', '"12"']
+    rows = [(str(i), "IssuesEvent", "2024-03-01T00:00:00Z", f'{{"issue": {{"title": {t}}}}}') for i, t in enumerate(titles)]
+    events = spark.createDataFrame(rows, "id string, type string, created_at string, payload string")
+    assert {(r.word, r.events) for r in payloads.title_word_counts(events).collect()} == {("fix", 1), ("12", 2)}
