@@ -114,6 +114,20 @@ def event_counts(
     return activity_report(events, keys, id_col, metrics, require="any")
 
 
+def flagged_event_counts(
+    events: DataFrame, keys: Sequence[str], flags: Mapping[str, str | Column], id_col: str = "id"
+) -> DataFrame:
+    """Per key, the number of distinct non-null event ids with a row for which each flag holds.
+
+    The rows of one event are merged first, an event having every flag that any
+    of its rows has. Then plain conditional counts suffice, and no row is copied
+    once per count. Keys without a flagged event have 0; null key parts form groups.
+    """
+    per_event = events.groupBy(*keys, id_col).agg(*[F.max(f).alias(name) for name, f in flags.items()])
+    has_id = F.col(id_col).isNotNull()
+    return per_event.groupBy(*keys).agg(*[F.count_if(has_id & F.col(name)).alias(name) for name in flags])
+
+
 def distinct_count_by(df: DataFrame, keys: Sequence[str | Column], field: str | Column, alias: str) -> DataFrame:
     """Exact number of distinct non-null ``field`` values per key (null key parts form groups)."""
     c = F.col(field) if isinstance(field, str) else field

@@ -28,6 +28,7 @@ from eventloom.functions.dates import (
     week_start,
 )
 from eventloom.operators.events import NESTED_FIELDS, project_nested
+from eventloom.operators.metrics import flagged_event_counts
 
 _D = sql_event_date("created_at")
 _H = sql_created_hour("created_at")
@@ -219,12 +220,8 @@ FROM ev LEFT JOIN top USING (actor_id) GROUP BY actor_id
 
 def bot_activity_share(events: DataFrame) -> DataFrame:
     ev = _dated(events, "id", F.col("actor.login").alias("login"))
-    is_bot = F.col("login").endswith("[bot]")
-    return (
-        ev.groupBy("date")
-        .agg(F.count_distinct("id").alias("events"), F.count_distinct(F.when(is_bot, F.col("id"))).alias("bot_events"))
-        .withColumn("share", F.col("bot_events") / F.col("events"))
-    )
+    counts = flagged_event_counts(ev, ["date"], {"events": F.lit(True), "bot_events": F.col("login").endswith("[bot]")})
+    return counts.withColumn("share", F.col("bot_events") / F.col("events"))
 
 
 BOT_ACTIVITY_SHARE_SQL = f"""
@@ -407,10 +404,14 @@ def late_arrival_report(events: DataFrame) -> DataFrame:
     file_start = archive_hour_start("file_hour")
     late_hours = ((ntz_epoch_micros(file_start) - ntz_epoch_micros("created")) / 3_600_000_000).cast("long")
     is_late = F.col("created") < file_start
-    return ev.groupBy("file_hour").agg(
-        F.count_distinct("id").alias("events"),
-        F.count_distinct(F.when(is_late, F.col("id"))).alias("late"),
-        F.coalesce(F.max(F.when(is_late, late_hours)), F.lit(0)).cast("bigint").alias("max_late_hours"),
+    # Copies of an event are merged first, so the counts need no copy of the rows each.
+    per_event = ev.groupBy("file_hour", "id").agg(
+        F.max(is_late).alias("is_late"), F.max(F.when(is_late, late_hours)).alias("late_hours")
+    )
+    return per_event.groupBy("file_hour").agg(
+        F.count("id").alias("events"),
+        F.count_if(F.col("is_late") & F.col("id").isNotNull()).alias("late"),
+        F.coalesce(F.max("late_hours"), F.lit(0)).cast("bigint").alias("max_late_hours"),
     )
 
 

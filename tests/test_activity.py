@@ -51,3 +51,10 @@ def test_matches_statement(spark, request, which, job, sql):
         assert_same(got, folder, f"SELECT id, source_file, landed_at FROM ({sql})")
         return
     assert_same(job(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.bot_activity_share, jobs.late_arrival_report, jobs.pull_request_outcomes_daily, jobs.issue_open_close_daily]
+)
+def test_event_counts_copy_no_rows(spark, sf001, job):
+    assert "Expand" not in job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
