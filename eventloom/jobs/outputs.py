@@ -343,7 +343,7 @@ def run_range_requests(spark: SparkSession, tables: str, out: str | None = None)
     partitioned by ``request_id``, one folder per request. Range partitioning
     keeps a request's rows in neighbouring tasks, so most requests get one file,
     while a request holding a large share of all rows is split over several
-    tasks instead of landing in one.
+    tasks instead of landing in one. A request with an empty report gets an empty folder.
     """
     out = _out(spark, out, "run_range_requests")
     checked = manifest.range_request_validation(read_table(spark, tables, "range_requests"))
@@ -397,8 +397,14 @@ def run_range_requests(spark: SparkSession, tables: str, out: str | None = None)
     result = checked.withColumn("range_id", F.when(ok, range_id))
     for c in counts:
         result = result.join(c, "range_id", "left")
-    return result.select(
+    result.select(
         "request_id", "status", "n_hours",
         F.when(ok, F.coalesce("repo_aggregates", F.lit(0))).cast("bigint").alias("repo_rows"),
         F.when(ok, F.coalesce("user_aggregates", F.lit(0))).cast("bigint").alias("user_rows"),
-    )
+    ).write.mode("overwrite").parquet(f"{out}/outcomes")
+    outcomes = spark.read.parquet(f"{out}/outcomes")
+    for name, rows in (("repo_aggregates", "repo_rows"), ("user_aggregates", "user_rows")):
+        for r in outcomes.where((F.col(rows) == 0) & F.col("request_id").isNotNull()).select("request_id").toLocalIterator():
+            folder, fs = _hadoop_path(spark, f"{out}/{name}/request_id={r.request_id}")
+            fs.mkdirs(folder)
+    return outcomes

@@ -7,6 +7,7 @@ import glob
 import json
 import os
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -131,6 +132,9 @@ def test_run_range_requests(spark, folder, scratch_dir):
     got = {r.request_id: r for r in jobs.run_range_requests(spark, folder, out=scratch_dir).collect()}
     checked = {r.request_id: r for r in landing_jobs.range_request_validation(spark, folder).collect()}
     assert set(got) == set(checked)
+    for name in ("repo_aggregates", "user_aggregates"):
+        folders = {p.name for p in Path(scratch_dir, name).glob("request_id=*")}
+        assert folders == {f"request_id={i}" for i, r in checked.items() if r.status == "ok"}
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     con.execute(f"CREATE VIEW base AS SELECT * FROM read_parquet('{folder}/activity_events.parquet')")
