@@ -3,7 +3,8 @@
 Each uses Spark's built-in mergeable sketches, so partial results are built
 map-side and only sketches (not rows) are shuffled:
 
-* ``approx_count_distinct`` - HyperLogLog++ with a chosen relative error;
+* ``hll_sketch_agg`` - a HyperLogLog sketch that starts as a short list of
+  hashes, so the many small groups cost few bytes and are near exact;
 * ``percentile_approx`` - a Greenwald-Khanna quantile summary per group.
 
 Heavy hitters need the share of one repository in a day's events. Counting
@@ -21,15 +22,18 @@ from pyspark.sql import functions as F
 from eventloom.functions.dates import created_utc, event_date, ntz_epoch_micros
 
 
-def approx_daily_stargazers(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct stargazers per (repo id, day) with a star by a known actor."""
+def approx_daily_stargazers(events: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Estimated distinct stargazers per (repo id, day) with a star by a known actor.
+
+    The relative standard error of a large group is about ``1.04 / sqrt(2 ** log2_buckets)``, 0.8% by default.
+    """
     stars = events.where((F.col("type") == "WatchEvent") & F.col("actor.id").isNotNull()).select(
         F.col("repo.id").alias("repo_id"), event_date("created_at").alias("date"), F.col("actor.id").alias("actor_id")
     )
     return (
         stars.where(F.col("date").isNotNull())
         .groupBy("repo_id", "date")
-        .agg(F.approx_count_distinct("actor_id", rsd).cast("double").alias("est_stars"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("actor_id", log2_buckets)).cast("double").alias("est_stars"))
     )
 
 

@@ -1,65 +1,7 @@
-"""Schemas and metric definitions shared by every job."""
+"""Metric definitions shared by every job."""
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
-
-# The six input fields the daily reports read, as nested structs.
-EVENT_DDL = (
-    "type STRING, created_at STRING, "
-    "actor STRUCT<id: BIGINT, login: STRING>, "
-    "repo STRUCT<id: BIGINT, name: STRING>"
-)
-
-# Schema used to parse a raw landed line before ids are normalised. Ids are
-# read as text so that an id written as a string of digits is not lost.
-RAW_EVENT_DDL = (
-    "id STRING, type STRING, created_at STRING, public STRING, payload STRING, "
-    "actor STRUCT<id: STRING, login: STRING, display_login: STRING, url: STRING>, "
-    "repo STRUCT<id: STRING, name: STRING, url: STRING>, "
-    "org STRUCT<id: STRING, login: STRING>"
-)
-
-# The stored event table layout.
-EVENT_TABLE_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("type", T.StringType()),
-        T.StructField(
-            "actor",
-            T.StructType(
-                [
-                    T.StructField("id", T.LongType()),
-                    T.StructField("login", T.StringType()),
-                    T.StructField("display_login", T.StringType()),
-                    T.StructField("url", T.StringType()),
-                ]
-            ),
-        ),
-        T.StructField(
-            "repo",
-            T.StructType(
-                [
-                    T.StructField("id", T.LongType()),
-                    T.StructField("name", T.StringType()),
-                    T.StructField("url", T.StringType()),
-                ]
-            ),
-        ),
-        T.StructField("payload", T.StringType()),
-        T.StructField("public", T.BooleanType()),
-        T.StructField("created_at", T.StringType()),
-        T.StructField(
-            "org",
-            T.StructType([T.StructField("id", T.LongType()), T.StructField("login", T.StringType())]),
-        ),
-        T.StructField("source_file", T.StringType()),
-        T.StructField("landed_at", T.TimestampNTZType()),
-    ]
-)
-
-LINES_DDL = "file_name STRING, line_no INT, line STRING"
-
 # Metric column name -> event type it counts. The order is the output order.
 REPO_METRICS = {
     "fork_count": "ForkEvent",
@@ -74,17 +16,3 @@ DOCUMENTED_USER_METRICS = {
     k: REPO_METRICS[k] for k in ("issue_count", "star_count", "pull_request_count")
 }
 TRACKED_TYPES = tuple(REPO_METRICS.values())
-
-# Report keys: (struct path, output name).
-REPO_KEY = (("repo.id", "id"), ("repo.name", "name"), ("date", "date"))
-USER_KEY = (("actor.id", "id"), ("actor.login", "login"), ("date", "date"))
-REPO_COUNTED = "actor.id"
-USER_COUNTED = "repo.id"
-
-REPO_REPORT_DDL = (
-    "id BIGINT, name STRING, date DATE, fork_count BIGINT, issue_count BIGINT, "
-    "star_count BIGINT, pull_request_count BIGINT"
-)
-USER_REPORT_DDL = (
-    "id BIGINT, login STRING, date DATE, fork_count BIGINT, issue_count BIGINT, star_count BIGINT"
-)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.dates import created_utc, ntz_epoch_micros
 from eventloom.jobs import analytics as jobs
-from eventloom.plans import activity, graphs, reports
+from eventloom.plans import activity, graphs, reports, sketches
 from eventloom.sources.tables import read_table
 from tests.compare import sql_rows
 
@@ -34,6 +34,22 @@ def test_approx_daily_stargazers_within_five_percent(spark, folder):
         assert abs(got[k] - n) <= 0.05 * n, k
 
 
+def test_stargazer_estimates_hold_for_many_small_groups_and_a_large_one(spark):
+    def stars(n_repos, n_actors, first_repo):
+        return spark.range(n_repos * n_actors).select(
+            F.lit("WatchEvent").alias("type"),
+            F.lit("2024-03-01T10:00:00Z").alias("created_at"),
+            F.struct(F.col("id").alias("id")).alias("actor"),
+            F.struct((F.col("id") % n_repos + first_repo).alias("id")).alias("repo"),
+        )
+
+    events = stars(20_000, 10, 0).union(stars(1, 200_000, 20_000))
+    estimates = sketches.approx_daily_stargazers(events)
+    exact = F.when(F.col("repo_id") < 20_000, 10).otherwise(200_000)
+    assert estimates.count() == 20_001
+    assert estimates.where(F.abs(F.col("est_stars") - exact) > 0.05 * exact).count() == 0
+
+
 HEAVY_SQL = """
 WITH d AS (SELECT DISTINCT ON (id) id, {date} AS date, repo.id AS repo_id FROM activity_events
            WHERE id IS NOT NULL AND {date} IS NOT NULL AND repo.id IS NOT NULL),
