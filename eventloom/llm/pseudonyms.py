@@ -83,13 +83,17 @@ def card_pseudonym(value: Column, key: str) -> Column:
 
 
 def phone_pseudonym(value: Column, key: str) -> Column:
-    """Permutes the last ten digits; area and exchange begin with 2 to 9, before and after. Null for other numbers."""
+    """Permutes the last ten digits. Area and exchange begin with 2 to 9 before and after, or with 0 or 1 before and after.
+
+    Null if one begins with 0 or 1 and neither a country code nor brackets mark the number as a telephone number.
+    """
     def renewed(digits: Column) -> Column:
         lead = F.slice(digits, F.lit(1), F.size(digits) - 10)
         own = F.slice(digits, -10, 10)
-        low = F.transform(own, lambda _, i: F.when(i.isin(0, 3), 2).otherwise(0))
-        new = permute(F.zip_with(own, low, lambda v, a: v - a), F.transform(low, lambda a: 10 - a), key, "phone")
-        valid = (F.get(own, F.lit(0)) >= 2) & (F.get(own, F.lit(3)) >= 2)
+        low = F.transform(own, lambda v, i: F.when(i.isin(0, 3) & (v >= 2), 2).otherwise(0))
+        sizes = F.transform(own, lambda v, i: F.when(~i.isin(0, 3), 10).when(v >= 2, 8).otherwise(2))
+        new = permute(F.zip_with(own, low, lambda v, a: v - a), sizes, key, "phone")
+        valid = value.rlike("^[+(]") | (F.get(own, F.lit(0)) >= 2) & (F.get(own, F.lit(3)) >= 2)
         return F.when(valid, _once(F.concat(lead, F.zip_with(new, low, lambda v, a: v + a)), _into(value)))
 
     return _once(_numbers(value), renewed)

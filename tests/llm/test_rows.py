@@ -52,6 +52,17 @@ def test_pseudonyms_keep_format_and_links(spark, documents):
     assert other != a
 
 
+def test_marked_telephone_numbers_change_whatever_their_area_code(spark, documents):
+    """The numbers here are made up."""
+    texts = ["+1 (017) 555-7713", "(117) 155-7713", "+44 017-055-7713", "017-555-7713"]
+    found = [r.text for r in pseudonyms.pseudonymise(documents(texts), "key").orderBy("doc_id").collect()]
+    assert [a != b for a, b in zip(texts, found)] == [True, True, True, False]
+    assert found[0][:4] == "+1 (" and found[0][4] in "01" and found[0][9] in "23456789"
+    codes = spark.range(1000).select(F.format_string("(%03d) 555-7713", "id").alias("v"))
+    every = codes.crossJoin(spark.range(10).select(F.col("id").alias("last"))).select(F.concat(F.expr("left(v, 13)"), "last").alias("v"))
+    assert every.select(pseudonyms.phone_pseudonym(F.col("v"), "k").alias("n")).where("n IS NOT NULL").distinct().count() == 10_000
+
+
 def test_pseudonyms_are_one_to_one(spark):
     days = spark.range(36525).select(F.date_add(F.lit("2000-01-01").cast("date"), F.col("id").cast("int")).cast("string").alias("v"))
     found = days.select(pseudonyms.date_pseudonym(F.col("v"), "k").alias("n")).agg(F.countDistinct("n"), F.min("n"), F.max("n")).first()
