@@ -13,12 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]+(?:\.[\w-]+)+"
-DATE = r"(?<![\w/.-])\d{4}([-/.])\d{2}\1\d{2}(?![\w/-])"
+DATE = r"(?<![\w/.-])\d{4}(?:-\d{2}-|/\d{2}/|\.\d{2}\.)\d{2}(?![\w/-])"
 ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)"
 PHONE = r"(?<![\w])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
-CARD = r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)"
-#: All kinds; the first that fits at a place wins. The group of DATE is the first in the whole pattern.
-ANY = "|".join((DATE, ADDRESS, PHONE, CARD, EMAIL))
+#: A run of numbers with at least 13 digits, up to where a value of another kind begins. It can hold several cards.
+CARDS = rf"(?<!\w)(?=\d(?:[ -]?\d){{12}})\d++(?!\w)(?:[ -](?!{DATE}|{ADDRESS}|{PHONE}|{EMAIL})\d++(?!\w))*+"
+#: A card number within a longer run: only its last part may have fewer than four digits, unlike in lists of small numbers.
+CARD = r"^(?=(?:\d[ -]?){13,19}$)(?:\d{4,}[ -])*\d+[ -]?$"
+CARD_PARTS = 5
+#: All kinds; the first that fits at a place wins.
+ANY = "|".join((DATE, ADDRESS, PHONE, CARDS, EMAIL))
 ROUNDS = 8
 #: First day, and two factors of the number of days, of each century whose dates are permuted within it.
 CENTURIES = (("1900-01-01", 92, 397), ("2000-01-01", 75, 487))
@@ -72,6 +76,38 @@ def _check_sum(digits: Column, doubled: int) -> Column:
     return F.aggregate(F.transform(digits, part), F.lit(0), lambda a, b: a + b)
 
 
+def _is_card(digits: Column) -> Column:
+    return F.size(digits).between(13, 19) & (_check_sum(digits, 1) % 10 == 0)
+
+
+def split_cards(run: Column) -> Column:
+    """Cuts what :data:`CARDS` found into an array of card numbers and the numbers beside them, such as security codes.
+
+    A run that passes the check as a whole is one card number. Otherwise the
+    longest card number is taken at each place in turn.
+    """
+    def cut(parts: Column) -> Column:
+        def piece(i: Column, n: Column) -> Column:
+            return F.array_join(F.slice(parts, i + 1, n), "")
+
+        def is_card(text: Column) -> Column:
+            return F.when(text.rlike(CARD), _once(_numbers(text), _is_card)).otherwise(False)
+
+        def step(state: Column, i: Column) -> Column:
+            lengths = F.filter(F.sequence(F.lit(CARD_PARTS), F.lit(1), F.lit(-1)), lambda n: is_card(piece(i, n)))
+            taken = _once(
+                F.coalesce(F.get(lengths, F.lit(0)), F.lit(1)),
+                lambda n: F.struct(F.concat(state["pieces"], F.array(piece(i, n))).alias("pieces"), (i + n).alias("next")),
+            )
+            return F.when(i < state["next"], state).otherwise(taken)
+
+        start = F.struct(F.array().cast("array<string>").alias("pieces"), F.lit(0).alias("next"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(parts) - 1), start, step, lambda state: state["pieces"])
+
+    whole = _once(_numbers(run), _is_card)
+    return F.when(whole, F.array(run)).otherwise(_once(F.regexp_extract_all(run, F.lit(r"\d+[ -]?"), F.lit(0)), cut))
+
+
 def card_pseudonym(value: Column, key: str) -> Column:
     """Permutes all digits but the last, which becomes the new check digit; null if the number fails its check."""
     def renewed(digits: Column) -> Column:
@@ -79,7 +115,7 @@ def card_pseudonym(value: Column, key: str) -> Column:
         new = permute(body, F.transform(body, lambda _: F.lit(10)), key, "card")
         return _once(new, lambda n: _refill(value, F.concat(n, F.array((10 - _check_sum(n, 0) % 10) % 10))))
 
-    return _once(_numbers(value), lambda d: F.when(_check_sum(d, 1) % 10 == 0, renewed(d)))
+    return _once(_numbers(value), lambda d: F.when(_is_card(d), renewed(d)))
 
 
 def phone_pseudonym(value: Column, key: str) -> Column:
@@ -142,7 +178,7 @@ def email_pseudonym(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one value that :data:`ANY` found; a value that fails its check stays."""
+    """The pseudonym of one value that :data:`ANY` found, runs of numbers cut by :func:`split_cards`; a value that fails its check stays."""
     new = (
         F.when(value.contains("@"), email_pseudonym(value, key))
         .when(value.rlike(f"^{DATE}$"), date_pseudonym(value, key))
@@ -164,10 +200,11 @@ def pseudonymise(docs: DataFrame, key: str, text_column: str = "text", keep: lis
     text = F.col("text")
     found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
     rows = docs.select(F.struct(*keep).alias("kept") if keep else F.struct(F.lit(0)).alias("kept"), F.col(text_column).alias("text")).withColumn("found", found)
-    rows = rows.withColumn("new", F.transform("found", lambda v: pseudonym(v, key)))
+    rows = rows.withColumn("found", F.transform("found", lambda v: F.when(v.rlike(f"^{CARDS}$"), split_cards(v)).otherwise(F.array(v))))
+    rows = rows.withColumn("new", F.transform("found", lambda values: F.transform(values, lambda v: pseudonym(v, key))))
     between = F.split("text", ANY, -1)
-    joined = F.array_join(F.zip_with(between, "new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    changed = F.size(F.filter(F.zip_with("found", "new", lambda a, b: a != b), lambda x: x))
+    joined = F.array_join(F.zip_with(between, "new", lambda a, b: F.concat(a, F.coalesce(F.array_join(b, ""), F.lit("")))), "")
+    changed = F.size(F.filter(F.zip_with(F.flatten("found"), F.flatten("new"), lambda a, b: a != b), lambda x: x))
     return rows.select(
         *(["kept.*"] if keep else []), F.when(F.size("new") > 0, joined).otherwise(text).alias(text_column), F.greatest(changed, F.lit(0)).alias("n_values")
     )

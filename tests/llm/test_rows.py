@@ -63,6 +63,23 @@ def test_marked_telephone_numbers_change_whatever_their_area_code(spark, documen
     assert every.select(pseudonyms.phone_pseudonym(F.col("v"), "k").alias("n")).where("n IS NOT NULL").distinct().count() == 10_000
 
 
+def test_cards_are_found_beside_other_numbers(spark, documents):
+    """The numbers here are made up."""
+    card, other = "4111 1111 1111 1111", "5500 0000 0000 0004"
+    plain = card.replace(" ", "")
+    texts = [card, f"{card} 123", f"{plain} 12/27", f"2031 {card} 77", f"{card} {other} 123", f"{plain} 2027-12-31", f"{card} 988-555-2485"]
+    lists = [" ".join(map(str, range(1, 60))), "4111 1111 1111 1112 123"]
+    found = pseudonyms.pseudonymise(documents(texts + lists), "key").orderBy("doc_id").collect()
+    new = found[0].text
+    assert new != card and luhn(new)
+    assert [r.text for r in found[1:4]] == [f"{new} 123", f"{new.replace(' ', '')} 12/27", f"2031 {new} 77"]
+    assert found[4].text.startswith(new) and other not in found[4].text and found[4].text.endswith(" 123")
+    assert found[5].text.startswith(new.replace(" ", "")) and "2027-12-31" not in found[5].text
+    assert found[6].text.startswith(new) and "988-555-2485" not in found[6].text
+    assert [r.n_values for r in found] == [1, 1, 1, 1, 2, 2, 2, 0, 0]
+    assert [r.text for r in found[7:]] == lists
+
+
 def test_pseudonyms_are_one_to_one(spark):
     days = spark.range(36525).select(F.date_add(F.lit("2000-01-01").cast("date"), F.col("id").cast("int")).cast("string").alias("v"))
     found = days.select(pseudonyms.date_pseudonym(F.col("v"), "k").alias("n")).agg(F.countDistinct("n"), F.min("n"), F.max("n")).first()
