@@ -6,79 +6,86 @@ of all slots, block k may not come before slot floor(k / w) and must come before
 slot ceil((k + 1) / w), and each slot goes to the waiting block with the earliest
 deadline. At any slot every source is then less than one block from its share.
 
-Shares are whole numbers of slots in a frame, after which the schedule repeats.
-One frame is worked out once, from the table of sources alone; a document's
-place follows from its source and block number, without sorting the corpus.
+The schedule runs over all blocks, so no rounding adds up. It is worked out from
+the table of sources alone; a document's place follows from its source and block
+number, without sorting the corpus.
 """
 
 from __future__ import annotations
 
+import heapq
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.sources.workspace import ensure_checkpoint_dir
-
-#: Sources up to this number are sent to all executors; a longer table is joined by shuffling.
-SMALL_TABLE = 10_000
+#: Tables of sources and blocks up to this many rows are sent to all executors; longer ones are joined by shuffling.
+SMALL_TABLE = 1_000_000
+#: Shares are whole numbers of about this many parts, so that slots are exact.
+PARTS = 1 << 40
 
 
-def frame_slots(shares: Column, frame: Column) -> Column:
-    """The schedule of one frame: for each slot in turn, the index of the source that gets it.
+def schedule(weights: list[float | None], blocks: list[int]) -> tuple[np.ndarray, int]:
+    """The source of each slot in turn, by index, and the first slot at which a source that is due has no block left.
 
-    ``shares`` is an array of slots per source that add up to ``frame``.
+    From there on the other sources go on in proportion to their weights. A
+    source without a positive weight comes when no other one is waiting.
     """
-
-    def deadline(share: Column, i: Column, t: Column, taken: Column) -> Column:
-        k = F.element_at(taken, i + 1)
-        released = F.floor(k * frame / share) <= t
-        return F.when(released & (k < share), F.struct(F.ceil((k + 1) * frame / share).alias("deadline"), i.alias("source")))
-
-    def next_slot(state: Column, t: Column) -> Column:
-        first = F.array_min(F.transform(shares, lambda share, i: deadline(share, i, t, state["taken"])))["source"]
-        step = F.transform(
-            F.array(first),
-            lambda s: F.struct(
-                F.transform(state["taken"], lambda n, i: F.when(i == s, n + 1).otherwise(n)).alias("taken"),
-                F.concat(state["slots"], F.array(s)).alias("slots"),
-            ),
-        )
-        return step[0]
-
-    start = F.struct(F.transform(shares, lambda _: F.lit(0)).alias("taken"), F.array().cast("array<int>").alias("slots"))
-    return F.aggregate(F.sequence(F.lit(0), frame - 1), start, next_slot, lambda state: state["slots"])
-
-
-def plan_sources(sizes: DataFrame, weight: Column, block_size: int, frame: int) -> DataFrame:
-    """Per source: its number of ``blocks``, its ``slots`` in a frame, the ``frame`` length, and ``full``.
-
-    ``sizes`` has ``source`` and ``size``; it is small, as it has one row per
-    source, and is planned as one array. Every source gets one slot at least, so
-    the frame can be somewhat longer than asked for. ``full`` is the
-    first slot whose source has no block left for it.
+    known = [w if w and 0 < w < math.inf else 0.0 for w in weights]
+    total = math.fsum(known) or 1.0
+    shares = [max(1, round(w / total * PARTS)) for w in known]
+    parts = sum(shares)
+    order = np.empty(sum(blocks), np.int32)
+    taken = [0] * len(blocks)
+    later: list[tuple[int, int]] = []
+    waiting = [(-(-parts // share), i) for i, share in enumerate(shares)]
+    heapq.heapify(waiting)
+    slot = done = 0
+    full = len(order)
+    while done < len(order):
+        if not waiting:
+            slot = max(slot, later[0][0])
+        while later and later[0][0] <= slot:
+            i = heapq.heappop(later)[1]
+            heapq.heappush(waiting, (-(-(taken[i] + 1) * parts // shares[i]), i))
+        i = heapq.heappop(waiting)[1]
+        if taken[i] == blocks[i]:
+            full = min(full, done)
+            continue
+        order[done] = i
+        taken[i] += 1
+        done += 1
+        slot += 1
+        heapq.heappush(later, (taken[i] * parts // shares[i], i))
+    return order, full
+
+
+def plan_sources(sizes: DataFrame, weight: Column, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """The sources with their numbers of ``blocks``, and the place of every block.
+
+    ``sizes`` has ``source`` and ``size``, one row per source. The first table
+    has ``of``, the source, its ``number`` and ``blocks``; the second ``number``,
+    ``mix_block``, ``mix_position`` and ``mix_balanced``.
     """
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("size") / block_size))
-    one = sizes.agg(F.array_sort(F.collect_list(F.struct("source", blocks.alias("blocks"), weight.cast("double").alias("weight")))).alias("all"))
-    one = one.where(F.size("all") > 0).withColumn("total", F.aggregate("all", F.lit(0.0), lambda a, s: a + s["weight"]))
-    share = F.transform("all", lambda s: F.greatest(F.lit(1), F.round(s["weight"] / F.col("total") * frame)).cast("int"))
-    one = one.withColumn("share", share).withColumn("frame", F.aggregate("share", F.lit(0), lambda a, n: a + n))
-    one = one.withColumn("order", frame_slots(F.col("share"), F.col("frame")))
-    one = one.withColumn("slots", F.transform("all", lambda _, i: _positions(F.col("order"), i)))
-    ends = F.transform("all", lambda s, i: position(s["blocks"], F.get("slots", i), F.col("frame")))
-    each = one.select("frame", "slots", F.array_min(ends).alias("full"), F.posexplode("all").alias("i", "s"))
-    return each.select("s.source", "s.blocks", F.get("slots", F.col("i")).alias("slots"), "frame", "full")
-
-
-def _positions(order: Column, source: Column) -> Column:
-    return F.filter(F.transform(order, lambda x, t: F.when(x == source, t)), lambda t: t.isNotNull())
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("size") / block_size)).cast("long")
+    found = sizes.select(F.col("source").alias("of"), blocks.alias("blocks"), weight.cast("double").alias("weight")).orderBy("of").toArrow()
+    order, full = schedule(found["weight"].to_pylist(), found["blocks"].to_pylist())
+    position = np.argsort(order, kind="stable")
+    number = order[position]
+    first = np.searchsorted(number, np.arange(len(found)))
+    plan = pa.table({"number": number, "mix_block": np.arange(len(order)) - first[number], "mix_position": position, "mix_balanced": position < full})
+    sources = found.select(["of", "blocks"]).append_column("number", pa.array(np.arange(len(found), dtype=np.int32)))
+    return tuple(_small(sizes.sparkSession.createDataFrame(table), len(table)) for table in (sources, plan))
 
 
-def position(block: Column, slots: Column, frame: Column) -> Column:
-    """The slot in the whole schedule of a source's block number ``block``."""
-    return F.floor(block / F.size(slots)) * frame + F.get(slots, (block % F.size(slots)).cast("int"))
+def _small(table: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(table) if rows <= SMALL_TABLE else table
 
 
 def mix_sources(
-    docs: DataFrame, weight: Column, block_size: int = 100_000, frame: int = 1000,
+    docs: DataFrame, weight: Column, block_size: int = 100_000,
     source_column: str = "source", id_column: str = "doc_id", text_column: str = "text", keep: list[str] | None = None,
 ) -> DataFrame:
     """Gives every row of ``docs`` its place in the mix.
@@ -88,7 +95,7 @@ def mix_sources(
     Returns the columns ``keep`` (default: id and source) with ``mix_block``,
     the block within the source, ``mix_position``, the slot of the block, and
     ``mix_balanced``, true while every source still has blocks. After that the
-    sources that are left go on in their slots. Nothing is dropped or repeated.
+    sources that are left go on by their weights. Nothing is dropped or repeated.
 
     A null source is a source of its own; a null text has size zero. Blocks are
     dealt by a hash of the id, so equal rows share a block. Columns of ``docs``
@@ -98,11 +105,6 @@ def mix_sources(
     keep = [c for c in keep if c not in ("mix_block", "mix_position", "mix_balanced")]
     rows = docs.select(F.struct(*keep).alias("kept"), F.col(source_column).alias("source"), F.xxhash64(id_column).alias("deal"))
     size = F.sum(F.coalesce(F.length(text_column), F.lit(0)).cast("long"))
-    sources = plan_sources(docs.groupBy(F.col(source_column).alias("source")).agg(size.alias("size")), weight, block_size, frame)
-    ensure_checkpoint_dir(docs.sparkSession)
-    sources = sources.withColumnRenamed("source", "of").checkpoint()
-    small = sources.count() <= SMALL_TABLE
-    placed = rows.join(F.broadcast(sources) if small else sources, F.col("source").eqNullSafe(F.col("of")))
-    block = F.pmod("deal", "blocks")
-    slot = position(block, F.col("slots"), F.col("frame"))
-    return placed.select("kept.*", block.alias("mix_block"), slot.alias("mix_position"), (slot < F.col("full")).alias("mix_balanced"))
+    sources, plan = plan_sources(docs.groupBy(F.col(source_column).alias("source")).agg(size.alias("size")), weight, block_size)
+    placed = rows.join(sources, F.col("source").eqNullSafe(F.col("of"))).withColumn("mix_block", F.pmod("deal", "blocks"))
+    return placed.join(plan, ["number", "mix_block"]).select("kept.*", "mix_block", "mix_position", "mix_balanced")

@@ -9,20 +9,27 @@ from pyspark.sql import functions as F
 from eventloom.llm import languages, mixing, pseudonyms, vector_groups
 
 
-@pytest.mark.parametrize("sizes", [[900, 50, 30, 20], [1, 1, 1], [7], [500, 499, 1], list(range(1, 30))])
-def test_every_source_stays_within_a_block_of_its_share(spark, sizes):
-    rows = spark.createDataFrame([(f"s{i}", n) for i, n in enumerate(sizes)], "source string, size long")
-    plan = mixing.plan_sources(rows, F.col("size"), 1, 200).collect()
-    frame = plan[0].frame
-    assert sorted(t for s in plan for t in s.slots) == list(range(frame))
-    for s in plan:
-        got = np.cumsum(np.isin(np.arange(frame), s.slots))
-        assert np.abs(got - np.arange(1, frame + 1) * len(s.slots) / frame).max() < 1
+@pytest.mark.parametrize(
+    "weights", [[900, 50, 30, 20], [1, 1, 1], [7], [500, 499, 1], list(range(1, 30)), [n**0.7 for n in range(1, 21)], [0.5, 0.3, 0.17] + [0.0001] * 300]
+)
+def test_every_source_stays_within_a_block_of_its_weight(weights):
+    share = np.array(weights) / sum(weights)
+    order, full = mixing.schedule(weights, np.ceil(share * 50_000).astype(int).tolist())
+    assert full >= 49_000
+    slots = np.arange(1, full + 1)
+    for i, w in enumerate(share):
+        assert np.abs(np.cumsum(order[:full] == i) - slots * w).max() < 1 + 1e-6
+
+
+def test_mix_goes_on_when_sources_run_out():
+    order, full = mixing.schedule([1.0, 1.0, 2.0, 0.0, None], [2, 50, 100, 3, 1])
+    assert np.bincount(order).tolist() == [2, 50, 100, 3, 1] and 8 <= full <= 12
+    assert abs((order[full : full + 60] == 2).sum() - 40) <= 2 and set(order[:full]) == {0, 1, 2}
 
 
 def test_mix_places_every_document_by_its_source(spark, documents):
     docs = documents(["x" * 10] * 600, sources=["big"] * 400 + ["small"] * 150 + [None] * 50)
-    found = mixing.mix_sources(docs, F.lit(1.0), block_size=50, frame=30).collect()
+    found = mixing.mix_sources(docs, F.lit(1.0), block_size=50).collect()
     assert sorted(r.doc_id for r in found) == list(range(600))
     slots = {(r.source, r.mix_block): r.mix_position for r in found}
     assert len(set(slots.values())) == len(slots) and {r.source for r in found} == {"big", "small", None}
