@@ -88,3 +88,9 @@ def test_stages_over_an_empty_table(spark, documents, scratch_dir, tokenizer_fil
     documents(["x"]).where("doc_id < 0").write.parquet(f"{scratch_dir}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
     assert corpus_pipeline.run(spark, scratch_dir).count() == 0
+
+
+def test_documents_without_language_labels_stay(spark, documents):
+    docs = documents(["some words", "другие слова", "12 34", "", None], langs=[None] * 5)
+    found = corpus_pipeline.keep_known_languages(spark, docs, "").orderBy("doc_id").collect()
+    assert [(r.doc_id, r.lang) for r in found] == [(0, None), (1, None)]
