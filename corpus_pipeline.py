@@ -18,7 +18,7 @@ from eventloom.sources.workspace import run_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drops documents in no language, such as empty ones and bare numbers; a missing ``lang`` becomes the one found.
+    """Drops documents in no language, such as empty ones and bare numbers; ``lang`` becomes the one found.
 
     Languages are learned from the labelled documents. If there are none, every text with a letter stays as it is.
     """
@@ -28,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
     numbered = {name: f"c{i}" for i, name in enumerate(docs.columns)}  # so that no column clashes with a result
     rows = docs.toDF(*numbered.values())
     found = languages.identify_languages(rows, names, likelihood, text_column=numbered["text"], keep=tuple(rows.columns))
-    found = found.where(F.col("lang_pred") != languages.UNKNOWN).withColumn(numbered["lang"], F.coalesce(numbered["lang"], "lang_pred"))
+    found = found.where(F.col("lang_pred") != languages.UNKNOWN).withColumn(numbered["lang"], F.col("lang_pred"))
     return found.select(*[F.col(c).alias(name) for name, c in numbered.items()])
 
 

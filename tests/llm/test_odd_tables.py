@@ -94,3 +94,11 @@ def test_documents_without_language_labels_stay(spark, documents):
     docs = documents(["some words", "другие слова", "12 34", "", None], langs=[None] * 5)
     found = corpus_pipeline.keep_known_languages(spark, docs, "").orderBy("doc_id").collect()
     assert [(r.doc_id, r.lang) for r in found] == [(0, None), (1, None)]
+
+
+def test_wrong_and_missing_language_labels_become_the_one_found(spark, documents):
+    """The texts and their labels, one of them wrong, are made up."""
+    one, other = "abc bca cab acb " * 20, "xyz yzx zxy xzy " * 20
+    docs = documents([one] * 5 + [other] * 5 + [one, other], langs=["aa"] * 5 + ["bb"] * 5 + ["bb", None])
+    found = corpus_pipeline.keep_known_languages(spark, docs, "").orderBy("doc_id").collect()
+    assert [r.lang for r in found] == ["aa"] * 5 + ["bb"] * 5 + ["aa", "bb"]
