@@ -1,6 +1,6 @@
 """Interleaving sources so that each keeps its target weight at every point of the mix.
 
-Each source is dealt into blocks of about equal size. Blocks are scheduled like
+Each source is dealt into blocks of equal length of text. Blocks are scheduled like
 the tasks of a proportionally fair (Pfair) scheduler: of a source with share w
 of all slots, block k may not come before slot floor(k / w) and must come before
 slot ceil((k + 1) / w), and each slot goes to the waiting block with the earliest
@@ -18,13 +18,15 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Tables of sources and blocks up to this many rows are sent to all executors; longer ones are joined by shuffling.
 SMALL_TABLE = 1_000_000
 #: Shares are whole numbers of about this many parts, so that slots are exact.
 PARTS = 1 << 40
+#: Each source is put in order in this many separate cells, so that a large one is not sorted in one task.
+CELLS = 4096
 
 
 def schedule(weights: list[float | None], blocks: list[int]) -> tuple[np.ndarray, int]:
@@ -97,14 +99,26 @@ def mix_sources(
     ``mix_balanced``, true while every source still has blocks. After that the
     sources that are left go on by their weights. Nothing is dropped or repeated.
 
-    A null source is a source of its own; a null text has size zero. Blocks are
-    dealt by a hash of the id, so equal rows share a block. Columns of ``docs``
-    named like a result column are replaced.
+    A null source is a source of its own; a null text has size zero. Documents
+    stand in the order of a hash and are cut into blocks by the running sum of
+    their lengths, so the first k blocks of a source hold k times ``block_size``
+    characters, give or take one document. A document longer than a block leaves
+    the next ones empty. Columns of ``docs`` named like a result column are replaced.
     """
     keep = keep or [id_column, source_column]
     keep = [c for c in keep if c not in ("mix_block", "mix_position", "mix_balanced")]
-    rows = docs.select(F.struct(*keep).alias("kept"), F.col(source_column).alias("source"), F.xxhash64(id_column).alias("deal"))
-    size = F.sum(F.coalesce(F.length(text_column), F.lit(0)).cast("long"))
-    sources, plan = plan_sources(docs.groupBy(F.col(source_column).alias("source")).agg(size.alias("size")), weight, block_size)
-    placed = rows.join(sources, F.col("source").eqNullSafe(F.col("of"))).withColumn("mix_block", F.pmod("deal", "blocks"))
+    source, deal = F.col(source_column).alias("source"), F.xxhash64(id_column, text_column)
+    size = F.coalesce(F.length(text_column), F.lit(0)).cast("long").alias("size")
+    rows = docs.select(F.struct(*keep).alias("kept"), source, deal.alias("deal"), F.pmod(deal, F.lit(CELLS)).alias("cell"), size)
+    cells = rows.groupBy("source", "cell").agg(F.sum("size").alias("size"))
+    sources, plan = plan_sources(cells.groupBy("source").agg(F.sum("size").alias("size")), weight, block_size)
+
+    before = F.sum("size").over(Window.partitionBy("source").orderBy("cell")) - F.col("size")
+    starts = cells.select(F.col("source").alias("from"), F.col("cell").alias("part"), before.alias("start"))
+    starts = starts.join(sources, F.col("from").eqNullSafe(F.col("of")))
+    in_cell = Window.partitionBy("source", "cell").orderBy("deal", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = rows.withColumn("within", F.sum("size").over(in_cell) - F.col("size"))
+    placed = placed.join(starts, F.col("source").eqNullSafe(F.col("from")) & (F.col("cell") == F.col("part")))
+    block = F.floor((F.col("start") + F.col("within")) / block_size)
+    placed = placed.withColumn("mix_block", F.least(block, F.col("blocks") - 1))
     return placed.join(plan, ["number", "mix_block"]).select("kept.*", "mix_block", "mix_position", "mix_balanced")

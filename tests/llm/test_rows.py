@@ -35,7 +35,18 @@ def test_mix_places_every_document_by_its_source(spark, documents):
     assert len(set(slots.values())) == len(slots) and {r.source for r in found} == {"big", "small", None}
     end = min(r.mix_position for r in found if not r.mix_balanced)
     counts = [sum(p < end // 3 * 3 for (s, _), p in slots.items() if s == source) for source in ("big", "small", None)]
-    assert end > 15 and max(counts) - min(counts) <= 3  # equal weights; hashing leaves a few blocks without documents
+    assert end > 15 and max(counts) - min(counts) <= 3  # equal weights
+
+
+def test_blocks_of_a_source_hold_equal_lengths_of_text(spark, documents):
+    lengths = [1 + n * 37 % 100 for n in range(3000)]
+    docs = documents(["x" * n for n in lengths], sources=["big"] * 2500 + ["small"] * 500)
+    found = mixing.mix_sources(docs, F.col("size"), block_size=500).collect()
+    assert sorted(r.doc_id for r in found) == list(range(3000))
+    for source in ("big", "small"):
+        rows = [r for r in found if r.source == source]
+        text = np.bincount([r.mix_block for r in rows], [lengths[r.doc_id] for r in rows])
+        assert np.abs(np.cumsum(text)[:-1] - 500 * np.arange(1, len(text))).max() <= 100
 
 
 def luhn(number):
