@@ -8,7 +8,21 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.llm import decontamination, languages, mixing, packed_ids, pseudonyms, repeats, simhash, token_counts, trie_model, vector_groups
+from eventloom.llm import (
+    decontamination,
+    divergence,
+    languages,
+    mixing,
+    packed_ids,
+    phrases,
+    pseudonyms,
+    quality,
+    repeats,
+    simhash,
+    token_counts,
+    trie_model,
+    vector_groups,
+)
 from eventloom.sources.tables import read_table
 from eventloom.sources.workspace import run_folder
 
@@ -90,3 +104,18 @@ def document_scores(spark: SparkSession, tables: str) -> DataFrame:
 def vector_groups_by_label(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of embeddings with equal labels linked by a cosine of 0.98 or more."""
     return vector_groups.group_vectors(read_table(spark, tables, "embeddings"), cosine=0.98)
+
+
+def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts of every document's words, symbols and repeats, and whether it is kept under the limits of its source."""
+    return quality.filter_quality(read_table(spark, tables, "documents"))
+
+
+def language_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most belong together, of those that occur 30 times or more."""
+    return phrases.phrase_scores(read_table(spark, tables, "documents"), support=30, top=2000)
+
+
+def source_differences(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the 50 words that mark each of them."""
+    return divergence.source_divergence(read_table(spark, tables, "documents"), min_documents=30, top=50)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from eventloom.llm import decontamination, languages, mixing, packed_ids, pseudonyms, repeats, simhash, token_counts, trie_model, vector_groups
+from eventloom.llm import decontamination, divergence, languages, mixing, packed_ids, phrases, pseudonyms, quality, repeats, simhash, token_counts, trie_model, vector_groups
 from eventloom.sources.workspace import run_folder
 
 
@@ -29,7 +29,9 @@ OPERATORS = {
     "scores": scores,
     "copies": lambda docs, read: simhash.simhash_groups(docs),
     "counts": lambda docs, read: token_counts.count_tokens(docs, read("byte_bpe_50k.json"), 10),
+    "quality": lambda docs, read: quality.filter_quality(docs),
 }
+STATISTICS = {"phrases": phrases.phrase_scores, "divergence": divergence.source_divergence}
 CLASHING = ["id", "key", "at", "row", "kept", "found", "new", "version", "score", "size", "seed", "nth", "component_id", "mix_position", "n_values"]
 
 
@@ -58,6 +60,14 @@ def test_empty_table(odd_documents, tokenizer_file, name):
     assert OPERATORS[name](odd_documents.where("doc_id < 0"), tokenizer_file).count() == 0
 
 
+@pytest.mark.parametrize("name", STATISTICS)
+def test_statistics_of_odd_and_of_no_rows(odd_documents, name):
+    more = odd_documents.select("*", *[F.lit(1.5).alias(c) for c in [*CLASHING, "n", "term", "words", "phrase", "number"]])
+    found = STATISTICS[name](more).collect()
+    assert {r.lang for r in found} == {"en"}
+    assert STATISTICS[name](more.where("doc_id < 0")).count() == 0
+
+
 def test_empty_table_of_vectors(spark):
     rows = spark.createDataFrame([], "vec_id long, embedding array<float>, label int, first int, cell int")
     assert vector_groups.group_vectors(rows).count() == 0
