@@ -39,6 +39,8 @@ _PIECE = 8 << 20
 _KEY_BYTES = 5
 #: The bitmap of candidates has at most 2**30 places, 128 MB.
 _MOST_BITS = 30
+#: The first pass has at most 2**14 groups of keys; from 60 GB of text on they grow.
+_MOST_PARTS = 14
 
 
 class Phrases(NamedTuple):
@@ -126,7 +128,7 @@ def mine_shards(rows: DataFrame, support: int) -> np.ndarray:
     """A bitmap of the keys of all phrases that are frequent in at least one shard."""
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     bits = min(max(int(size // 4).bit_length(), 16), _MOST_BITS)
-    parts = min(max(int(size >> 26).bit_length(), 3), bits - 3)  # two to the power of this many groups of 32 to 64 MB of text
+    parts = min(max(int(size >> 22).bit_length(), 3), _MOST_PARTS)  # two to the power of this many groups of 2 to 4 MB of text
     local = -(-support // SHARDS)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,13 +150,14 @@ def mine_shards(rows: DataFrame, support: int) -> np.ndarray:
         for shard in range(SHARDS):
             chosen = part.filter(pc.equal(part["shard"], shard))
             packed = np.frombuffer(b"".join(chosen["keys"].to_pylist()), np.uint8).reshape(-1, _KEY_BYTES)
-            key = np.zeros((len(packed), 8), np.uint8)
-            key[:, :_KEY_BYTES] = packed
-            key = key.view("<u8")[:, 0]
-            order = np.argsort(key)
-            key, n = key[order], np.frombuffer(b"".join(chosen["counts"].to_pylist()), np.uint8)[order].astype(np.int64)
+            both = np.zeros((len(packed), 8), np.uint8)  # the count below the key
+            both[:, 0] = np.frombuffer(b"".join(chosen["counts"].to_pylist()), np.uint8)
+            both[:, 1 : _KEY_BYTES + 1] = packed
+            both = both.view("<u8")[:, 0]
+            both.sort()
+            key = both >> np.uint64(8)
             first = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
-            often = key[first][np.add.reduceat(n, first) >= local] if len(key) else key
+            often = key[first][np.add.reduceat(both & np.uint64(255), first) >= local] if len(key) else key
             places[(often >> np.uint64(8 * _KEY_BYTES - bits)) & np.uint64(len(places) - 1)] = True
         return pa.table({"part": part["part"][:1], "bits": pa.array([np.packbits(places).tobytes()], pa.binary())})
 
