@@ -35,7 +35,7 @@ STOPS = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
 #: Words end at these, at a space and at a tab.
 SEPARATORS = STOPS | np.isin(np.arange(256), [32, 9])
 #: Bytes of text in a task's working arrays at a time.
-_PIECE = 8 << 20
+_PIECE = 3 << 20
 _KEY_BYTES = 5
 #: The bitmap of candidates has at most 2**30 places, 128 MB.
 _MOST_BITS = 30
@@ -80,19 +80,19 @@ def _next_stop(data: np.ndarray, at: int) -> int:
 
 def _phrases(data: np.ndarray, at: np.ndarray, langs: pa.Array) -> Phrases:
     starts, ends, first = find_words(data, at, SEPARATORS)
-    text = np.repeat(np.arange(len(at) - 1), np.diff(first))
+    text = np.repeat(np.arange(len(at) - 1, dtype=np.int32), np.diff(first))
     encoded = langs.dictionary_encode()
     salt, salt_at = text_bytes(encoded.dictionary)
     # Mixed once more, as a language can have the name of a word.
     salt = mix(~hash_words(salt, salt_at[:-1], salt_at[1:]))[encoded.indices.to_numpy()] if len(langs) else np.zeros(0, np.uint64)
     word = mix(hash_words(data, starts, ends) ^ salt[text])
-    stops = np.cumsum(STOPS[data])
+    stops = np.cumsum(STOPS[data], dtype=np.int32)
     unit = (stops[starts] if len(starts) else starts) + text  # both only rise, so a change in either shows
     found, key = [], word
     for size in range(1, LONGEST + 1):
         if size > 1:
             key = mix(key[:-1] * np.uint64(0x9E3779B97F4A7C15) + word[size - 1 :]) if len(key) else key
-        whole = np.flatnonzero(unit[: len(key)] == unit[size - 1 :]) if len(key) else np.zeros(0, np.int64)
+        whole = np.flatnonzero(unit[: len(key)] == unit[size - 1 :]).astype(np.int32) if len(key) else np.zeros(0, np.int32)
         found.append((whole, np.full(len(whole), size, np.int8), key[whole]))
     return Phrases(data, starts, ends, text, *(np.concatenate(x) for x in zip(*found)))
 
