@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventloom.operators import events as ops
-from eventloom.plans import activity, payloads
+from eventloom.plans import activity, commits, history, payloads, stars, threads
 from eventloom.sources.tables import read_table
 
 
@@ -155,3 +155,33 @@ def payload_key_drift(spark: SparkSession, tables: str) -> DataFrame:
 
 def title_word_counts(spark: SparkSession, tables: str) -> DataFrame:
     return payloads.title_word_counts(_events(spark, tables))
+
+
+def commit_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Every commit of every push, with its author and message."""
+    return commits.commit_table(_events(spark, tables))
+
+
+def repo_bus_factor(spark: SparkSession, tables: str) -> DataFrame:
+    """Per repository, the fewest authors who together wrote at least half of its commits."""
+    return commits.bus_factor(commits.commit_table(_events(spark, tables), ["sha", "author_email"]))
+
+
+def entity_name_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Which name each repository and actor carried from when until when."""
+    return history.name_history(_events(spark, tables))
+
+
+def refetch_differences(spark: SparkSession, tables: str) -> DataFrame:
+    """What each file that was fetched again changed against the fetch before it."""
+    return history.refetch_differences(_events(spark, tables))
+
+
+def thread_lifecycles(spark: SparkSession, tables: str) -> DataFrame:
+    """When every issue and pull request was opened, first answered and closed, and whether it was merged."""
+    return threads.thread_lifecycles(_events(spark, tables))
+
+
+def suspicious_star_report(spark: SparkSession, tables: str, min_common: int = 3) -> DataFrame:
+    """Per repository, how many stargazers did nothing else, and how many starred in step with another account."""
+    return stars.suspicious_stars(_events(spark, tables), min_common)
