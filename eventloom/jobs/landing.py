@@ -64,22 +64,18 @@ def landing_daily_completeness(spark: SparkSession, tables: str) -> DataFrame:
     return landing.landing_daily_completeness(_files(spark, tables))
 
 
-def busiest_run_id(files: DataFrame) -> str | None:
-    """The fetch run that landed the most files (latest run on a tie); one small row to the driver."""
-    row = (
-        files.groupBy("run_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.desc("n"), F.desc("run_id"))
-        .limit(1)
-        .collect()
-    )
-    return row[0]["run_id"] if row else None
+def busiest_run_id(lines: DataFrame) -> str | None:
+    """The fetch run with the most landed lines (latest run on a tie); one small row to the driver."""
+    run_id = F.regexp_extract("file_name", r"_([^_]*)\.json\.gz$", 1)
+    runs = lines.groupBy(run_id.alias("run_id")).agg(F.count(F.lit(1)).alias("n")).where("run_id <> ''")
+    row = runs.orderBy(F.desc("n"), F.desc("run_id")).first()
+    return row["run_id"] if row else None
 
 
 def select_run_files(spark: SparkSession, tables: str, run_id: str | None = None) -> DataFrame:
-    """The landed lines of one fetch run (by default the run that landed the most files)."""
+    """The landed lines of one fetch run (by default the run with the most lines)."""
     if run_id is None:
-        run_id = busiest_run_id(_files(spark, tables)) or ""
+        run_id = busiest_run_id(_lines(spark, tables)) or ""
     return landing.select_run_files(_lines(spark, tables), run_id)
 
 

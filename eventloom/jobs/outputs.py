@@ -11,10 +11,13 @@ overwrite), so a repeated or restarted run replaces only what it writes.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventloom.functions.dates import event_date
 from eventloom.operators.metrics import activity_report
@@ -64,6 +67,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table a job wrote at ``path``; empty where there was nothing to write."""
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def reports_as_json(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """The user daily report written as JSON lines (dates as yyyy-MM-dd), overwriting; read back."""
     report = reports.user_daily_report(_events(spark, tables))
@@ -106,41 +114,92 @@ def report_csv_with_header(spark: SparkSession, tables: str, out: str | None = N
     return spark.read.schema(report.schema).options(**CSV_READ).option("header", "true").csv(path)
 
 
+DAILY_REPORTS = {"repo_aggregates": reports.repo_daily_report, "user_aggregates": reports.user_daily_report}
+
+
+def write_report_days(events: DataFrame, days: DataFrame, out: str) -> None:
+    """Replace the stored reports of the given ``days`` (column ``date``) by those of ``events``, which are all of these days.
+
+    Both reports have a partition for each day. It holds one row without
+    counts beside the report's own, so that a day whose report has become
+    empty is overwritten too; ``stored_report`` leaves these rows out.
+    """
+    for name, report in DAILY_REPORTS.items():
+        rows = report(events).unionByName(days.select("date"), allowMissingColumns=True)
+        rows.repartition("date").write.mode("overwrite").options(**DYNAMIC).partitionBy("date").parquet(f"{out}/{name}")
+
+
+def stored_report(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """A report (``repo_aggregates`` or ``user_aggregates``) stored by day under ``out``."""
+    no_events = spark.createDataFrame([], "type STRING, created_at STRING, actor STRUCT<id: BIGINT, login: STRING>, repo STRUCT<id: BIGINT, name: STRING>")
+    schema = DAILY_REPORTS[name](no_events).schema
+    return read_written(spark, f"{out}/{name}", schema).select(schema.names).where("star_count IS NOT NULL")
+
+
+def _report_tuples(events: DataFrame) -> DataFrame:
+    """What the reports count of ``events``, each thing once a day: who did what to which repository, and the ``day``."""
+    day = event_date("created_at")
+    tracked = _report_fields(events.where(F.col("type").isin(list(REPO_METRICS.values())) & day.isNotNull()))
+    return tracked.withColumns({"day": day, "created_at": F.concat(day.cast("string"), F.lit("T00:00:00Z"))}).distinct()
+
+
 def daily_report_backfill(
     spark: SparkSession, tables: str, out: str | None = None, again: list[dt.date] | None = None, days_per_commit: int = 7
 ) -> DataFrame:
     """Both daily reports over the whole history, one output partition per day.
 
-    Some days at a time are written and then recorded in ``days_done`` with
-    their number of events, so a restart continues with the rest. A day that has
-    other events than recorded, such as late ones, is written anew, as are the
-    days in ``again``. Dynamic partition overwrite replaces only those days.
+    What there is to count is first written once, by day. From it, some days at
+    a time are reported and then recorded in ``days_done`` with their number of
+    events, so a restart continues with the rest. A day that has other events
+    than recorded, such as late ones, is written anew, as are the days in
+    ``again``. Only those days are replaced.
     """
     out = _out(spark, out, "daily_report_backfill")
     events = _events(spark, tables)
-    day = event_date("created_at")
-    now = events.groupBy(day.alias("date")).agg(F.count(F.lit(1)).alias("n_events")).where("date IS NOT NULL")
-    todo = now
-    if _exists(spark, f"{out}/days_done"):
-        done = spark.read.parquet(f"{out}/days_done").where(~F.col("date").isin(again or []))
-        todo = now.join(done, ["date", "n_events"], "left_anti")
-    days = todo.orderBy("date").collect()  # one row per calendar day
-    made = {"repo_aggregates": reports.repo_daily_report, "user_aggregates": reports.user_daily_report}
-    for at in range(0, len(days), days_per_commit):
-        group = days[at : at + days_per_commit]
-        part = events.where(day.isin([r.date for r in group]))
-        for name, report in made.items():
-            report(part).write.mode("overwrite").options(**DYNAMIC).partitionBy("date").parquet(f"{out}/{name}")
-        spark.createDataFrame(group, now.schema).write.mode("append").parquet(f"{out}/days_done")
-    counts = []
-    for name, report in made.items():
-        rows = spark.read.schema(report(events).schema).parquet(f"{out}/{name}") if days or _exists(spark, f"{out}/{name}") else report(events)
-        counts.append(rows.groupBy("date").agg(F.count(F.lit(1)).alias(name)))
+    now = events.groupBy(event_date("created_at").alias("date")).agg(F.count(F.lit(1)).alias("n_events")).where("date IS NOT NULL")
+    done = read_written(spark, f"{out}/days_done", now.schema).where(~F.col("date").isin(again or []))
+    days = now.join(done, ["date", "n_events"], "left_anti").orderBy("date").collect()  # one row per calendar day
+    if days:
+        staging = f"{out}/_staging/{uuid.uuid4().hex}"
+        tuples = _report_tuples(events.where(event_date("created_at").isin([r.date for r in days])))
+        tuples.repartition("day", "repo.id").write.partitionBy("day").parquet(staging)
+        for at in range(0, len(days), days_per_commit):
+            group = spark.createDataFrame(days[at : at + days_per_commit], now.schema)
+            part = read_written(spark, staging, tuples.schema).where(F.col("day").isin([r.date for r in days[at : at + days_per_commit]]))
+            write_report_days(part, group, out)
+            group.write.mode("append").parquet(f"{out}/days_done")
+        folder, fs = _hadoop_path(spark, staging)
+        fs.delete(folder, True)
+    counts = [stored_report(spark, out, name).groupBy("date").agg(F.count(F.lit(1)).alias(name)) for name in DAILY_REPORTS]
     return counts[0].join(counts[1], "date", "full").select(
         "date", F.coalesce("repo_aggregates", F.lit(0)).alias("repo_rows"), F.coalesce("user_aggregates", F.lit(0)).alias("user_rows")
     )
 
 
+def report_days_rerun(
+    spark: SparkSession, tables: str, days: Sequence[str] = ("2024-03-14", "2024-03-15"), out: str | None = None
+) -> DataFrame:
+    """The stored daily reports after the given days were reported again with the events that landed since.
+
+    Reports of the history are stored first if ``out`` has none. Then both
+    reports of the given days are counted over old and new events together and
+    replace what was stored of those days; all other days stay as they are.
+    """
+    out = _out(spark, out, "report_days_rerun")
+    if not _exists(spark, f"{out}/days_done"):
+        daily_report_backfill(spark, tables, out)
+    chosen = spark.createDataFrame([(dt.date.fromisoformat(d),) for d in sorted(set(days))], "date DATE")
+    given = event_date("created_at").isin([r.date for r in chosen.collect()])
+    both = _report_fields(_events(spark, tables)).unionByName(_report_fields(_landed_report_events(spark, tables)))
+    write_report_days(_report_tuples(both.where(given)), chosen, out)
+    stored = []
+    for name, metrics in (("repo_aggregates", REPO_METRICS), ("user_aggregates", USER_METRICS)):
+        rows = stored_report(spark, out, name)
+        counts = [F.col(m) if m in metrics else F.lit(None).cast("long").alias(m) for m in REPO_METRICS]
+        stored.append(rows.select(F.lit(name).alias("report"), "id", rows[rows.columns[1]].alias("name"), "date", *counts))
+    return stored[0].union(stored[1])
+
+
 def landing_to_events_table(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Every valid event line in the stored event-table layout, partitioned by archive hour.
 
@@ -161,7 +220,7 @@ def landing_to_events_table(spark: SparkSession, tables: str, out: str | None =
         "overwrite"
     ).options(**DYNAMIC).partitionBy("archive_hour").parquet(f"{out}/quarantine")
     kinds.unpersist()
-    return spark.read.parquet(f"{out}/events").drop("archive_hour")
+    return read_written(spark, f"{out}/events", events.schema).drop("archive_hour")
 
 
 def compact_jsonl(
@@ -263,73 +322,74 @@ class StopRequested(RuntimeError):
     """Raised by ``process_in_landing_order`` when asked to stop after some files."""
 
 
-def process_in_landing_order(
-    spark: SparkSession,
-    tables: str,
-    out: str,
-    files_per_commit: int = 1,
-    stop_after: int | None = None,
-) -> None:
+PROGRESS = "file_name STRING, n_lines BIGINT, n_events BIGINT, n_invalid BIGINT"
+
+
+def committed_files(spark: SparkSession, out: str) -> DataFrame:
+    """The files a resumable load under ``out`` has finished, with what they held."""
+    path = f"{out}/progress"
+    return spark.read.schema(PROGRESS).json(path) if _exists(spark, path) else spark.createDataFrame([], PROGRESS)
+
+
+def process_in_landing_order(spark: SparkSession, tables: str, out: str, stop_after: int | None = None) -> None:
     """Load landed files into ``out/events`` in order of (landed_at, file_name), resumably.
 
-    A group of ``files_per_commit`` files is written at a time, each file to
-    its own ``source_file`` partition (dynamic overwrite, so a file redone
-    after a crash replaces its earlier attempt), and only then recorded in
-    ``out/progress``. A restart skips the files in ``out/progress``. Only
-    file names travel to the driver; lines are read and parsed on executors.
-    The lines of the remaining files are first copied once into a staging
-    folder of this call partitioned by commit group, so each group reads only
-    its own partition instead of scanning every landed line again.
-    ``stop_after`` stops once that many files were committed in this call.
+    The lines of all files that are left are parsed in one parallel job into a
+    staging folder of this call, a partition per file. Then each file is
+    committed by itself, in order: its partition moves into the table, and its
+    counts are recorded in ``out/progress``. A commit is two file operations,
+    not a job. A restart skips the recorded files; a partition that was moved
+    but not yet recorded is complete and stays. ``stop_after`` stops once that
+    many files were committed in this call.
     """
     listing = read_table(spark, tables, "landed_files", ["file_name", "landed_at"])
-    files = listing
-    progress = f"{out}/progress"
-    p, fs = _hadoop_path(spark, progress)
-    if fs.exists(p):
-        files = files.join(spark.read.parquet(progress).select("file_name"), "file_name", "left_anti")
-    order = [r.file_name for r in files.orderBy("landed_at", "file_name").select("file_name").collect()]
-    if not order:
+    left = listing.join(committed_files(spark, out), "file_name", "left_anti")
+    if left.isEmpty():
         return
+    staging = f"{out}/_staging/{uuid.uuid4().hex}"
     lines = read_table(spark, tables, "landed_lines", ["file_name", "line_no", "line"])
-    groups = spark.createDataFrame(
-        [(f, i // files_per_commit) for i, f in enumerate(order)], "file_name STRING, commit_group INT"
+    kinds = landing.classify_lines(lines.join(left.select("file_name"), "file_name", "left_semi"))
+    kinds.write.parquet(f"{staging}/lines")
+    kinds = read_written(spark, f"{staging}/lines", kinds.schema)
+    events = landing.parse_full_events(kinds.where(F.col("kind") == landing.OBJECT).drop("kind"), listing)
+    events.repartition("source_file").write.partitionBy("source_file").parquet(f"{staging}/events")
+    counts = kinds.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("kind") == landing.OBJECT).alias("n_events"),
+        F.count_if(F.col("kind").isin(landing.BLANK, landing.MALFORMED)).alias("n_invalid"),
     )
-    staging = f"{out}/_staging/{uuid.uuid4().hex}"
-    lines.join(groups, "file_name").write.partitionBy("commit_group").parquet(staging)
-    staged = spark.read.schema("file_name STRING, line_no INT, line STRING, commit_group INT").parquet(staging)
-    done = 0
-    for i in range(0, len(order), files_per_commit):
-        group = order[i : i + files_per_commit]
-        part = staged.where(F.col("commit_group") == i // files_per_commit).drop("commit_group")
-        kinds = landing.classify_lines(part).persist()
-        events = landing.parse_full_events(kinds.where(F.col("kind") == landing.OBJECT).drop("kind"), listing)
-        events.write.mode("overwrite").options(**DYNAMIC).partitionBy("source_file").parquet(f"{out}/events")
-        counts = (
-            spark.createDataFrame([(f,) for f in group], "file_name STRING")
-            .join(kinds.groupBy("file_name").agg(
-                F.count(F.lit(1)).alias("n_lines"),
-                F.count_if(F.col("kind") == landing.OBJECT).alias("n_events"),
-                F.count_if(F.col("kind").isin(landing.BLANK, landing.MALFORMED)).alias("n_invalid"),
-            ), "file_name", "left")
-            .select("file_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_lines", "n_events", "n_invalid")])
-        )
-        counts.write.mode("append").parquet(progress)
-        kinds.unpersist()
-        done += len(group)
-        if stop_after is not None and done >= stop_after:
+    in_order = left.join(counts, "file_name", "left").orderBy("landed_at", "file_name").na.fill(0)
+    for done, file in enumerate(in_order.select("file_name", "n_lines", "n_events", "n_invalid").toLocalIterator(), 1):
+        _commit_file(spark, f"{staging}/events", out, file.asDict())
+        if done == stop_after:
             raise StopRequested(f"stopped after {done} file(s)")
-    staging_path, staging_fs = _hadoop_path(spark, staging)
-    staging_fs.delete(staging_path, True)
-
-
-def resume_after_stop(
-    spark: SparkSession, tables: str, out: str | None = None, files_per_commit: int = 64
-) -> DataFrame:
+    folder, fs = _hadoop_path(spark, staging)
+    fs.delete(folder, True)
+
+
+def _commit_file(spark: SparkSession, staged: str, out: str, counts: dict) -> None:
+    """Move one file's partition into the event table, then record its counts; both happen whole or not at all."""
+    name = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(counts["file_name"])
+    source, fs = _hadoop_path(spark, f"{staged}/source_file={name}")
+    target, _ = _hadoop_path(spark, f"{out}/events/source_file={name}")
+    fs.mkdirs(target.getParent())
+    if fs.exists(source) and not fs.exists(target) and not fs.rename(source, target):
+        raise RuntimeError(f"could not move the events of {counts['file_name']}")
+    record, _ = _hadoop_path(spark, f"{out}/progress/{name}.json")
+    draft, _ = _hadoop_path(spark, f"{staged}/{name}.json")
+    stream = fs.create(draft)
+    stream.write(bytearray(json.dumps(counts) + "\n", "utf-8"))
+    stream.close()
+    fs.mkdirs(record.getParent())
+    if not fs.rename(draft, record):
+        raise RuntimeError(f"could not record {counts['file_name']}")
+
+
+def resume_after_stop(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Per landed file, lines, events and invalid lines, as recorded by a resumable load."""
     out = _out(spark, out, "resume_after_stop")
-    process_in_landing_order(spark, tables, out, files_per_commit=files_per_commit)
-    return spark.read.parquet(f"{out}/progress")
+    process_in_landing_order(spark, tables, out)
+    return committed_files(spark, out)
 
 
 def run_range_requests(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

@@ -20,9 +20,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from eventloom.functions.dates import archive_hour_start, created_hour, created_instant, ntz_epoch_micros
-from eventloom.jobs.outputs import DYNAMIC, _hadoop_path, _report_fields
+from eventloom.jobs.outputs import DYNAMIC, _hadoop_path, _report_fields, read_written
 from eventloom.plans import reports
 from eventloom.sources import landing
 from eventloom.sources.tables import read_table
@@ -61,11 +62,6 @@ def _run(query_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
-    return bool(fs.exists(p))
-
-
 # ---- landed lines into the event table -------------------------------------------------
 
 
@@ -95,7 +91,8 @@ def stream_landed_events(spark: SparkSession, tables: str, out: str | None = Non
     stream = landed_lines_stream(spark, tables)
     writer = stream.writeStream.foreachBatch(lambda df, bid: write_event_batch(df, bid, out, files))
     _run(writer, f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/events").drop("batch_id")
+    schema = landing.parse_full_events(read_table(spark, tables, "landed_lines"), files).schema
+    return read_written(spark, f"{out}/events", schema).drop("batch_id")
 
 
 def _update_log(path: str):
@@ -131,7 +128,7 @@ def stream_event_dedup(spark: SparkSession, tables: str, out: str | None = None)
     )
     updates = first_copies(parsed)
     _run(updates.writeStream.outputMode("update").foreachBatch(_update_log(f"{out}/updates")), f"{out}/_checkpoint")
-    final = spark.read.parquet(f"{out}/updates").groupBy("id").agg(F.min("first").alias("first"))
+    final = read_written(spark, f"{out}/updates", updates.schema).groupBy("id").agg(F.min("first").alias("first"))
     return final.select("id", F.col("first.file_name").alias("file_name"), F.col("first.line_no").alias("line_no"))
 
 
@@ -172,7 +169,8 @@ def merge_report_batch(
         **DYNAMIC
     ).partitionBy("batch_id").parquet(f"{out}/events")
     report = spark.read.parquet(f"{out}/report/v={batch_id}")
-    store = spark.read.parquet(f"{out}/events").where(F.col("batch_id") <= batch_id).drop("batch_id")
+    schema = StructType([*fields.schema, StructField("batch_id", LongType())])
+    store = read_written(spark, f"{out}/events", schema).where(F.col("batch_id") <= batch_id).drop("batch_id")
     touched = key_fn(fields)
     names = touched.columns
     store_keyed = key_fn(store, keep=True)
@@ -314,9 +312,7 @@ def stream_bot_burst_alerts(
     updates = burst_updates(events)
 
     _run(updates.writeStream.outputMode("update").foreachBatch(_update_log(f"{out}/updates")), f"{out}/_checkpoint")
-    if not _exists(spark, f"{out}/updates"):
-        return spark.createDataFrame([], "actor_id BIGINT, hour_start TIMESTAMP_NTZ, events BIGINT")
-    final = spark.read.parquet(f"{out}/updates").groupBy("actor_id", "hour_start").agg(F.max("events").alias("events"))
+    final = read_written(spark, f"{out}/updates", updates.schema).groupBy("actor_id", "hour_start").agg(F.max("events").alias("events"))
     return final.where(F.col("events") >= threshold)
 
 
@@ -333,7 +329,7 @@ def stream_archive_hour_monitor(
     )
 
     _run(firsts.writeStream.outputMode("update").foreachBatch(_update_log(f"{out}/updates")), f"{out}/_checkpoint")
-    final = spark.read.parquet(f"{out}/updates").groupBy("archive_hour", "shard").agg(
+    final = read_written(spark, f"{out}/updates", firsts.schema).groupBy("archive_hour", "shard").agg(
         F.min("first_landed_at").alias("first_landed_at")
     )
     hour_end = F.timestamp_add("HOUR", F.lit(1), archive_hour_start("archive_hour"))

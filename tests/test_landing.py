@@ -6,6 +6,8 @@ from __future__ import annotations
 import json
 import os
 
+from collections import Counter
+
 import duckdb
 import pytest
 
@@ -118,10 +120,11 @@ def test_latest_fetch_and_completeness(spark, folder):
 
 
 def test_select_run_files(spark, folder):
-    run = jobs.busiest_run_id(jobs._files(spark, folder))
-    sql = landing.SELECT_RUN_FILES_SQL_TEMPLATE.format(run_id=run)
-    got = jobs.select_run_files(spark, folder, run)
-    assert_same(got, folder, sql)
+    lines = Counter(name.rsplit("_", 1)[1].removesuffix(".json.gz") for name, _, _ in raw_lines(folder))
+    run = max(lines, key=lambda r: (lines[r], r))
+    got = jobs.select_run_files(spark, folder)
+    assert got.count() == lines[run] > 0
+    assert_same(got, folder, landing.SELECT_RUN_FILES_SQL_TEMPLATE.format(run_id=run))
     assert jobs.select_run_files(spark, folder, "1999-01-01-00-00-00").count() == 0
 
 

@@ -8,6 +8,7 @@ import json
 import os
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pytest
@@ -115,19 +116,69 @@ def test_incremental_report_upsert(spark, folder, scratch_dir):
 def test_resume_after_stop(spark, folder, scratch_dir):
     whole = rows_of(jobs.resume_after_stop(spark, folder, out=f"{scratch_dir}/once"))
     out = f"{scratch_dir}/stopped"
-    with pytest.raises(jobs.StopRequested):
-        jobs.process_in_landing_order(spark, folder, out, files_per_commit=1, stop_after=3)
-    with pytest.raises(jobs.StopRequested):
-        jobs.process_in_landing_order(spark, folder, out, files_per_commit=2, stop_after=4)
-    jobs.process_in_landing_order(spark, folder, out, files_per_commit=50)
-    jobs.process_in_landing_order(spark, folder, out, files_per_commit=50)
-    assert rows_of(spark.read.parquet(f"{out}/progress")) == whole
+    first = [r[0] for r in sql_rows(folder, "SELECT file_name FROM landed_files ORDER BY landed_at, file_name LIMIT 7")]
+    for committed, more in ((3, 3), (7, 4)):
+        with pytest.raises(jobs.StopRequested):
+            jobs.process_in_landing_order(spark, folder, out, stop_after=more)
+        assert {r.file_name for r in jobs.committed_files(spark, out).collect()} <= set(first)
+        assert jobs.committed_files(spark, out).count() == committed
+    for _ in range(2):
+        jobs.process_in_landing_order(spark, folder, out)
+    assert rows_of(jobs.committed_files(spark, out)) == whole
     n_files = sql_rows(folder, "SELECT COUNT(*) FROM landed_files")[0][0]
     assert len(whole) == n_files
     n_objects = sum(1 for _, _, t in raw_lines(folder) if python_kind(t) == "object")
     assert spark.read.parquet(f"{out}/events").count() == n_objects
 
 
+def test_a_stop_between_moving_and_recording_a_file(spark, sf001, scratch_dir, monkeypatch):
+    whole = rows_of(jobs.resume_after_stop(spark, sf001, out=f"{scratch_dir}/once"))
+    out, n = f"{scratch_dir}/stopped", 0
+
+    def fail(counts):
+        nonlocal n
+        n += counts["n_events"] > 0
+        if n == 2:
+            raise KeyboardInterrupt
+        return json.dumps(counts)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(jobs, "json", SimpleNamespace(dumps=fail))
+        jobs.process_in_landing_order(spark, sf001, out)
+    moved = spark.read.parquet(f"{out}/events").select("source_file").distinct().count()
+    assert moved == 2 and jobs.committed_files(spark, out).where("n_events > 0").count() == 1
+    assert rows_of(jobs.resume_after_stop(spark, sf001, out=out)) == whole
+    assert spark.read.parquet(f"{out}/events").count() == sum(r[2] for r in map(tuple, jobs.committed_files(spark, out).collect()))
+
+
+@pytest.mark.parametrize("days", [["2024-03-15", "2024-03-14", "2024-03-15"], ["2024-03-16", "2030-01-01"]])
+def test_rerun_replaces_only_the_given_days(spark, folder, scratch_dir, days):
+    got = rows_of(jobs.report_days_rerun(spark, folder, days, out=scratch_dir))
+    old = jobs._report_fields(read_table(spark, folder, "activity_events"))
+    both = old.unionByName(jobs._report_fields(jobs._landed_report_events(spark, folder)))
+    want = []
+    for name, report in jobs.DAILY_REPORTS.items():
+        for events, keep in ((old, lambda d: d not in days), (both, lambda d: d in days)):
+            rows = [tuple(r) for r in report(events).collect() if keep(str(r.date))]
+            want += [(name, *r) if len(r) == 7 else (name, *r, None) for r in rows]
+    assert sorted(map(str, want)) == sorted(map(str, got))
+    assert rows_of(jobs.report_days_rerun(spark, folder, days, out=scratch_dir)) == got
+
+
+def test_a_day_whose_report_becomes_empty(spark, scratch_dir):
+    def event(kind, day):
+        return (kind, f"2024-03-0{day}T00:00:00Z", (1, "ann"), (2, "a/b"))
+
+    ddl = "type string, created_at string, actor struct<id: long, login: string>, repo struct<id: long, name: string>"
+    all_kinds = ("ForkEvent", "IssuesEvent", "WatchEvent", "PullRequestEvent")
+    full = spark.createDataFrame([event(k, d) for k in all_kinds for d in (1, 2)], ddl)
+    days = spark.sql("SELECT DATE'2024-03-01' AS date UNION ALL SELECT DATE'2024-03-02'")
+    jobs.write_report_days(full, days, scratch_dir)
+    jobs.write_report_days(full.where("false"), days.where("date = '2024-03-02'"), scratch_dir)
+    for name in jobs.DAILY_REPORTS:
+        assert [str(r.date) for r in jobs.stored_report(spark, scratch_dir, name).collect()] == ["2024-03-01"]
+
+
 def test_run_range_requests(spark, folder, scratch_dir):
     got = {r.request_id: r for r in jobs.run_range_requests(spark, folder, out=scratch_dir).collect()}
     checked = {r.request_id: r for r in landing_jobs.range_request_validation(spark, folder).collect()}
