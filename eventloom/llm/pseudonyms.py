@@ -5,6 +5,12 @@ telephone numbers and dates by their ranges), written as a row of small numbers,
 and permuted among all values of its format by a keyed Feistel network. Equal
 values get equal pseudonyms in every document, whatever their punctuation, so
 records stay linked; without the key they can't be traced back.
+
+Covered are e-mail addresses, dates written year first, IPv4 addresses,
+telephone numbers of ten digits in groups, with or without a country code, and
+payment card numbers of known issuers, whole or in their usual groups. Other
+personal values stay: national identity and account numbers, IPv6 addresses,
+dates written day first or with a time, and telephone numbers grouped otherwise.
 """
 
 from __future__ import annotations
@@ -18,12 +24,17 @@ ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)"
 PHONE = r"(?<![\w])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
 #: A run of numbers with at least 13 digits, up to where a value of another kind begins. It can hold several cards.
 CARDS = rf"(?<!\w)(?=\d(?:[ -]?\d){{12}})\d++(?!\w)(?:[ -](?!{DATE}|{ADDRESS}|{PHONE}|{EMAIL})\d++(?!\w))*+"
-#: A card number within a longer run: only its last part may have fewer than four digits, unlike in lists of small numbers.
-CARD = r"^(?=(?:\d[ -]?){13,19}$)(?:\d{4,}[ -])*\d+[ -]?$"
+#: A card number in a longer run: unbroken, in fours with up to three digits more, or in groups of four, six and the rest.
+CARD = r"^(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?:\1\d{1,3})?|\d{4}([ -])\d{6}\2\d{4,5})[ -]?$"
 CARD_PARTS = 5
+#: The first two digits of payment cards.
+ISSUERS = (*range(22, 28), 30, *range(34, 59), *range(60, 70))
+#: A run of more numbers than this is a list; groups in it are cards only if most of it is.
+LIST = 24
 #: All kinds; the first that fits at a place wins.
 ANY = "|".join((DATE, ADDRESS, PHONE, CARDS, EMAIL))
 ROUNDS = 8
+_STRETCH = 256
 #: First day, and two factors of the number of days, of each century whose dates are permuted within it.
 CENTURIES = (("1900-01-01", 92, 397), ("2000-01-01", 75, 487))
 
@@ -77,15 +88,19 @@ def _check_sum(digits: Column, doubled: int) -> Column:
 
 
 def _is_card(digits: Column) -> Column:
-    return F.size(digits).between(13, 19) & (_check_sum(digits, 1) % 10 == 0)
+    issuer = F.get(digits, F.lit(0)) * 10 + F.get(digits, F.lit(1))
+    return F.size(digits).between(13, 19) & issuer.isin(list(ISSUERS)) & (_check_sum(digits, 1) % 10 == 0)
 
 
 def split_cards(run: Column) -> Column:
     """Cuts what :data:`CARDS` found into an array of card numbers and the numbers beside them, such as security codes.
 
-    A run that passes the check as a whole is one card number. Otherwise the
-    longest card number is taken at each place in turn.
+    The longest card number is taken at each place in turn. In a list of many
+    numbers some groups in a row pass for a card by chance, so there they count
+    only if cards make up half of the list.
     """
+    no_text = F.array().cast("array<string>")
+
     def cut(parts: Column) -> Column:
         def piece(i: Column, n: Column) -> Column:
             return F.array_join(F.slice(parts, i + 1, n), "")
@@ -101,18 +116,25 @@ def split_cards(run: Column) -> Column:
             )
             return F.when(i < state["next"], state).otherwise(taken)
 
-        start = F.struct(F.array().cast("array<string>").alias("pieces"), F.lit(0).alias("next"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(parts) - 1), start, step, lambda state: state["pieces"])
+        def stretch(state: Column, first: Column) -> Column:
+            """A stretch of places: growing one array over a long list would take time with its square."""
+            last = F.least(first + _STRETCH, F.size(parts)) - 1
+            inner = F.aggregate(F.sequence(first, last), F.struct(no_text.alias("pieces"), state["next"].alias("next")), step)
+            return _once(inner, lambda x: F.struct(F.concat(state["pieces"], F.array(x["pieces"])).alias("pieces"), x["next"].alias("next")))
+
+        start = F.struct(F.array().cast("array<array<string>>").alias("pieces"), F.lit(0).alias("next"))
+        pieces = F.aggregate(F.sequence(F.lit(0), F.size(parts) - 1, F.lit(_STRETCH)), start, stretch, lambda state: F.flatten(state["pieces"]))
+        joined = lambda p: F.size(parts) - F.size(p)  # three of the four groups of a card
+        return _once(pieces, lambda p: F.when((F.size(parts) > LIST) & (joined(p) * 8 < F.size(parts) * 3), parts).otherwise(p))
 
-    whole = _once(_numbers(run), _is_card)
-    return F.when(whole, F.array(run)).otherwise(_once(F.regexp_extract_all(run, F.lit(r"\d+[ -]?"), F.lit(0)), cut))
+    return _once(F.regexp_extract_all(run, F.lit(r"\d+[ -]?"), F.lit(0)), cut)
 
 
 def card_pseudonym(value: Column, key: str) -> Column:
-    """Permutes all digits but the last, which becomes the new check digit; null if the number fails its check."""
+    """Permutes all digits but the issuer's two and the last, which becomes the new check digit; null if the number is no card's."""
     def renewed(digits: Column) -> Column:
-        body = F.slice(digits, F.lit(1), F.size(digits) - 1)
-        new = permute(body, F.transform(body, lambda _: F.lit(10)), key, "card")
+        body = F.slice(digits, F.lit(3), F.size(digits) - 3)
+        new = F.concat(F.slice(digits, 1, 2), permute(body, F.transform(body, lambda _: F.lit(10)), key, "card"))
         return _once(new, lambda n: _refill(value, F.concat(n, F.array((10 - _check_sum(n, 0) % 10) % 10))))
 
     return _once(_numbers(value), lambda d: F.when(_is_card(d), renewed(d)))

@@ -98,6 +98,17 @@ def test_cards_are_found_beside_other_numbers(spark, documents):
     assert [r.text for r in found[7:]] == lists
 
 
+def test_lists_of_numbers_are_no_cards(spark, documents):
+    """The numbers here are made up; one text is a list of card numbers."""
+    rng = np.random.default_rng(1)
+    fours = lambda n: " ".join(f"{x:04}" for x in rng.integers(0, 10_000, n))
+    cards = " ".join(["4111 1111 1111 1111", "5500 0000 0000 0004"] * 20)
+    kept = [" ".join(map(str, range(1900, 2030))), "1985 1986 1987 1988 1989 1990 1991 1992 1993", fours(30_000), "1111 1111 1111 1117", "41111 11111 11111 1"]
+    found = pseudonyms.pseudonymise(documents([*kept, cards, f"{kept[2]} 4111111111111111"]), "key").orderBy("doc_id").collect()
+    assert [r.text for r in found[:5]] == kept and [r.n_values for r in found] == [0] * 5 + [40, 1]
+    assert found[6].text.startswith(kept[2]) and found[6].text[-16:-14] == "41" and luhn(found[6].text[-16:])
+
+
 def test_pseudonyms_are_one_to_one(spark):
     days = spark.range(36525).select(F.date_add(F.lit("2000-01-01").cast("date"), F.col("id").cast("int")).cast("string").alias("v"))
     found = days.select(pseudonyms.date_pseudonym(F.col("v"), "k").alias("n")).agg(F.countDistinct("n"), F.min("n"), F.max("n")).first()
