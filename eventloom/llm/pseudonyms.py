@@ -26,7 +26,8 @@ PHONE = r"(?<![\w])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}
 CARDS = rf"(?<!\w)(?=\d(?:[ -]?\d){{12}})\d++(?!\w)(?:[ -](?!{DATE}|{ADDRESS}|{PHONE}|{EMAIL})\d++(?!\w))*+"
 #: A card number in a longer run: unbroken, in fours with up to three digits more, or in groups of four, six and the rest.
 CARD = r"^(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?:\1\d{1,3})?|\d{4}([ -])\d{6}\2\d{4,5})[ -]?$"
-CARD_PARTS = 5
+#: How many groups a card number in groups can have.
+CARD_PARTS = (5, 4, 3)
 #: The first two digits of payment cards.
 ISSUERS = (*range(22, 28), 30, *range(34, 59), *range(60, 70))
 #: A run of more numbers than this is a list; groups in it are cards only if most of it is.
@@ -109,7 +110,10 @@ def split_cards(run: Column) -> Column:
             return F.when(text.rlike(CARD), _once(_numbers(text), _is_card)).otherwise(False)
 
         def step(state: Column, i: Column) -> Column:
-            lengths = F.filter(F.sequence(F.lit(CARD_PARTS), F.lit(1), F.lit(-1)), lambda n: is_card(piece(i, n)))
+            first = F.get(parts, i)
+            tried = F.when(F.length(first) >= 13, F.array(F.lit(1))).otherwise(F.array(*map(F.lit, CARD_PARTS)))
+            issued = F.substring(first, 1, 2).isin([str(x) for x in ISSUERS])  # most numbers end here
+            lengths = F.when(issued, F.filter(tried, lambda n: is_card(piece(i, n))))
             taken = _once(
                 F.coalesce(F.get(lengths, F.lit(0)), F.lit(1)),
                 lambda n: F.struct(F.concat(state["pieces"], F.array(piece(i, n))).alias("pieces"), (i + n).alias("next")),
