@@ -6,16 +6,14 @@ map-side and only sketches (not rows) are shuffled:
 * ``hll_sketch_agg`` - a HyperLogLog sketch that starts as a short list of
   hashes, so the many small groups cost few bytes and are near exact;
 * ``percentile_approx`` - a Greenwald-Khanna quantile summary per group.
-
-Heavy hitters need the share of one repository in a day's events. Counting
-events per (day, repository) is a partial aggregation (one small row per
-group and task leaves each task), so the hot repositories that hold a large
-share of the rows never concentrate in one task; the day totals are a second
-tiny aggregate of those counts.
+* ``approx_top_k`` - a frequent-items summary that tracks a fixed number of
+  items, whatever the number of distinct ones.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,19 +35,24 @@ def approx_daily_stargazers(events: DataFrame, log2_buckets: int = 14) -> DataFr
     )
 
 
-def heavy_hitter_repos(events: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Per day, the repositories holding at least ``min_share`` of the day's distinct events."""
+def heavy_hitter_repos(events: DataFrame, min_share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Per day, the repositories with about ``min_share`` of the day's distinct events or more, and that share.
+
+    A day's summary tracks at most ``tracked`` repositories, so its memory is
+    bounded. A count is off by less than 4 / ``tracked`` of the day's events.
+    The limit is three quarters of ``min_share``: with the default, every
+    repository with one percent is found, and none with half a percent.
+    """
     distinct = (
         events.select("id", event_date("created_at").alias("date"), F.col("repo.id").alias("repo_id"))
         .where(F.col("id").isNotNull() & F.col("date").isNotNull() & F.col("repo_id").isNotNull())
         .dropDuplicates(["id"])
     )
-    per_repo = distinct.groupBy("date", "repo_id").agg(F.count(F.lit(1)).alias("n"))
-    per_day = per_repo.groupBy("date").agg(F.sum("n").alias("total"))
-    shares = per_repo.join(per_day, "date").select(
-        "date", "repo_id", (F.col("n") / F.col("total")).alias("est_share")
-    )
-    return shares.where(F.col("est_share") >= min_share)
+    limit = 0.75 * min_share
+    most = F.call_function("approx_top_k", "repo_id", F.lit(math.ceil(1 / limit)), F.lit(tracked))
+    days = distinct.groupBy("date").agg(F.count(F.lit(1)).alias("total"), most.alias("most"))
+    shares = days.select("date", "total", F.inline("most")).select("date", F.col("item").alias("repo_id"), (F.col("count") / F.col("total")).alias("est_share"))
+    return shares.where(F.col("est_share") >= limit)
 
 
 def landing_delay_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:

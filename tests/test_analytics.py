@@ -70,6 +70,17 @@ def test_heavy_hitters(spark, folder):
         assert exact[k] >= 0.005 and abs(e - exact[k]) <= 0.0025
 
 
+def test_heavy_hitters_among_many_repositories(spark):
+    """More repositories than the summary tracks: three with 2, 1 and 0.4 percent of a day's events, the rest with one each."""
+    events = spark.range(50_000).select(
+        F.col("id").cast("string").alias("id"),
+        F.lit("2024-03-01T00:00:00Z").alias("created_at"),
+        F.struct(F.expr("CASE WHEN id < 1000 THEN -1 WHEN id < 1500 THEN -2 WHEN id < 1700 THEN -3 ELSE id END").alias("id")).alias("repo"),
+    )
+    found = {r.repo_id: r.est_share for r in sketches.heavy_hitter_repos(events.union(events), tracked=4000).collect()}
+    assert found.keys() == {-1, -2} and abs(found[-1] - 0.02) < 0.001 and abs(found[-2] - 0.01) < 0.001
+
+
 def test_landing_delay_quantiles(spark, folder):
     ev = _events(spark, folder)
     per_id = ev.groupBy("id").agg(F.min("landed_at").alias("l"), F.min(created_utc("created_at")).alias("c"))
