@@ -48,8 +48,10 @@ def run_archive_pipeline(
         "archive_hour",
         F.concat(F.lit(base_url.rstrip("/") + "/"), "archive_hour", F.lit(".json.gz")).alias("url"),
     )
+    log_path = f"{work_dir}/fetch_log/{run_id}"
     log = fetch_archive(hours, f"{work_dir}/landing", run_id, transport=transport, parallelism=parallelism)
-    log = log.persist(StorageLevel.MEMORY_AND_DISK)
+    log.write.mode("overwrite").parquet(log_path)  # stored, so that a lost executor never downloads again
+    log = spark.read.parquet(log_path)
     if log.where(F.col("status") == "ok").limit(1).count() == 0:
         empty = spark.createDataFrame([], "report STRING, path STRING, n_rows BIGINT")
         return empty, log

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterator
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -105,3 +106,84 @@ def fetch_archive(
             )
 
     return urls.mapInPandas(fetch, FETCH_LOG_SCHEMA).withColumn("n_bytes", F.col("n_bytes").cast("bigint"))
+
+
+LANDING_LOG_SCHEMA = "archive_hour STRING, url STRING, status STRING, file_name STRING, n_lines BIGINT"
+_CHUNK = 1 << 20
+
+
+def open_url(url: str, timeout: float) -> BinaryIO | None:
+    """The answer to a GET as a stream; None for any answer but OK. Raises TimeoutError if none comes in time."""
+    import urllib.error
+    import urllib.request
+
+    try:
+        return urllib.request.urlopen(url, timeout=timeout)
+    except urllib.error.HTTPError:
+        return None
+    except urllib.error.URLError as err:
+        if isinstance(err.reason, FileNotFoundError):  # a file:// archive without this hour
+            return None
+        if isinstance(err.reason, TimeoutError):
+            raise err.reason from err
+        raise
+
+
+def land_archive(
+    hours: DataFrame, landing_dir: str, run_id: str, timeout: float = 10.0, opener: Callable[[str, float], BinaryIO | None] | None = None
+) -> DataFrame:
+    """Land every archive hour as ``<archive_hour>_<run_id>.json.gz``, unchanged; one log row per hour.
+
+    ``hours`` needs ``archive_hour`` and ``url``; an hour asked for several
+    times is fetched once. Its status is ``landed``, ``missing`` (any answer but
+    OK) or ``timeout``; any other error fails the run. ``n_lines`` counts the
+    lines of a landed file. Files pass through a task in pieces, whatever their
+    size, and appear under their name only when complete, so repeating a run
+    leaves the same files and other runs' files are not touched. Write the log
+    to a table before using it twice: each use of this frame fetches again.
+    """
+    fetch_one, folder = opener or open_url, landing_dir.rstrip("/")
+    urls = hours.select("archive_hour", "url").distinct()
+    urls = urls.repartition(4 * hours.sparkSession.sparkContext.defaultParallelism, "archive_hour")
+
+    def land(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        filesystem, root = fs.FileSystem.from_uri(folder)
+        filesystem.create_dir(root, recursive=True)
+        for batch in batches:
+            rows = []
+            for hour, url in zip(batch["archive_hour"], batch["url"]):
+                status, name, lines = "missing", None, None
+                try:
+                    stream = fetch_one(url, timeout)
+                    if stream is not None:
+                        name = f"{hour}_{run_id}.json.gz"
+                        with stream:
+                            lines = _land(filesystem, stream, f"{root}/{name}")
+                        status = "landed"
+                except TimeoutError:
+                    status, name = "timeout", None
+                rows.append((hour, url, status, name, lines))
+            log = pd.DataFrame(rows, columns=["archive_hour", "url", "status", "file_name", "n_lines"])
+            yield log.astype({"n_lines": "Int64"})
+
+    return urls.mapInPandas(land, LANDING_LOG_SCHEMA)
+
+
+def _land(filesystem, stream: BinaryIO, path: str) -> int:
+    """Copy a gzip stream to ``path`` by way of a private name; the number of lines in it."""
+    import gzip
+    import uuid
+
+    folder, name = path.rsplit("/", 1)
+    private = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
+    with filesystem.open_output_stream(private, compression=None) as out:
+        while piece := stream.read(_CHUNK):
+            out.write(piece)
+    lines, last = 0, b"\n"
+    with filesystem.open_input_stream(private, compression=None) as back, gzip.GzipFile(fileobj=back) as text:
+        while piece := text.read(_CHUNK):
+            lines, last = lines + piece.count(b"\n"), piece[-1:]
+    filesystem.move(private, path)
+    return lines + (last != b"\n")

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import gzip
+import io
 import os
 
+import pytest
+
 from eventloom.sources import manifest
-from eventloom.sources.fetch import fetch_archive, landed_file_name
+from eventloom.sources.fetch import fetch_archive, land_archive, landed_file_name
 
 
 def fake_transport(url, timeout):
@@ -42,6 +45,42 @@ def test_fetch_archive_lands_files_and_logs_each_url(spark, scratch_dir):
             assert r.status == "http_404" and r.file_name is None
 
 
+def test_landing_log_of_an_archive(spark, scratch_dir):
+    """The archive is made up: files of 0 to 2 lines in two gzip members, a missing hour and one that does not answer."""
+    texts = {"00": b"{}\n\n", "01": b"", "02": b"one\ntwo", "05": b"x\n" * 700_000}
+    for hour, text in texts.items():
+        with open(f"{scratch_dir}/{hour}.json.gz", "wb") as file:
+            file.write(gzip.compress(text[:3]) + gzip.compress(text[3:]))
+    url = f"file://{scratch_dir}/%s.json.gz"
+    hours = spark.createDataFrame([(h, url % h) for h in ("00", "01", "02", "03", "05", "00")], "archive_hour string, url string")
+    other = f"{scratch_dir}/landing/00_other.json.gz"
+    os.makedirs(os.path.dirname(other))
+    open(other, "w").close()
+    for _ in range(2):
+        log = {r.archive_hour: tuple(r)[2:] for r in land_archive(hours, f"file://{scratch_dir}/landing", "run").collect()}
+        landed = {h: ("landed", f"{h}_run.json.gz", n) for h, n in (("00", 2), ("01", 0), ("02", 2), ("05", 700_000))}
+        assert log == {**landed, "03": ("missing", None, None)}
+    assert sorted(os.listdir(f"{scratch_dir}/landing")) == sorted(["00_other.json.gz", *(f"{h}_run.json.gz" for h in texts)])
+    for hour in texts:
+        with open(f"{scratch_dir}/{hour}.json.gz", "rb") as a, open(f"{scratch_dir}/landing/{hour}_run.json.gz", "rb") as b:
+            assert a.read() == b.read()
+
+
+def test_only_timeouts_and_other_answers_are_passed_over(spark, scratch_dir):
+    def opener(url, timeout):
+        if url == "slow":
+            raise TimeoutError("made-up timeout")
+        if url == "broken":
+            raise ConnectionResetError("made-up failure")
+        return io.BytesIO(gzip.compress(b"x\n"))
+
+    hours = spark.createDataFrame([("1", "slow"), ("2", "fine")], "archive_hour string, url string")
+    log = land_archive(hours, f"file://{scratch_dir}/landing", "run", opener=opener).orderBy("archive_hour").collect()
+    assert [(r.status, r.n_lines) for r in log] == [("timeout", None), ("landed", 1)]
+    with pytest.raises(Exception, match="made-up failure"):
+        land_archive(hours.selectExpr("archive_hour", "'broken' AS url"), f"file://{scratch_dir}/landing", "run", opener=opener).collect()
+
+
 def test_pipeline_over_a_file_archive(spark, sf001, scratch_dir):
     """Stage a made-up archive of hourly files from the stored landed lines, leave one hour
     out, and run the whole pipeline over file:// URLs."""
