@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventloom.operators import events as ops
-from eventloom.plans import activity, commits, history, payloads, stars, threads
+from eventloom.plans import activity, commits, health, history, payloads, stars, threads
 from eventloom.sources.tables import read_table
 
 
@@ -185,3 +185,8 @@ def thread_lifecycles(spark: SparkSession, tables: str) -> DataFrame:
 def suspicious_star_report(spark: SparkSession, tables: str, min_common: int = 3) -> DataFrame:
     """Per repository, how many stargazers did nothing else, and how many starred in step with another account."""
     return stars.suspicious_stars(_events(spark, tables), min_common)
+
+
+def repo_health_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per repository, a scorecard of its answers, merges, contributors and dependence on few people."""
+    return health.repo_health(_events(spark, tables))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventloom.jobs import activity as jobs
-from eventloom.plans import commits, history, stars, threads
+from eventloom.plans import commits, health, history, stars, threads
 from tests.compare import assert_same
 
 CASES = [
@@ -22,6 +22,7 @@ CASES = [
     (jobs.refetch_differences, history.REFETCH_DIFFERENCES_SQL),
     (jobs.thread_lifecycles, threads.THREAD_LIFECYCLES_SQL),
     (jobs.suspicious_star_report, stars.SUSPICIOUS_STARS_SQL),
+    (jobs.repo_health_report, health.REPO_HEALTH_SQL),
 ]
 EVENT = (
     "id string, type string, actor struct<id: long, login: string>, repo struct<id: long, name: string>, payload string, public boolean,"
@@ -174,6 +175,18 @@ def test_accounts_in_lockstep_equal_those_of_all_pairs(spark, monkeypatch, min_c
     assert expected
 
 
+def test_health_of_a_repository(events):
+    def issue(hour, action, number, actor=1, kind="IssuesEvent"):
+        at = f"2024-03-{1 + hour // 24:02}T{hour % 24:02}:00:00Z"
+        return {"type": kind, "at": at, "actor": actor, "payload": {"action": action, "issue": {"number": number}}}
+
+    answers = [issue(h, "created", n, 5, "IssueCommentEvent") for n, h in ((1, 2), (2, 30))]
+    opened = [issue(0, "opened", n) for n in (1, 2)] + [issue(25, "opened", 3), issue(26, "closed", 3), issue(1, "opened", 4, None)]
+    other = {"type": "WatchEvent", "repo": 8}
+    found = {r.repo_id: tuple(r)[1:] for r in health.repo_health(events(*answers, *opened, other)).collect()}
+    assert found == {9: (4, 2, 16.0, 3, 0, 1, 1, None), 8: (0, 0, None, 0, 0, 0, 0, None)}
+
+
 def test_every_job_on_an_empty_table(spark, events, scratch_dir):
     events({}).where("false").write.parquet(f"{scratch_dir}/activity_events.parquet")
     assert [job(spark, scratch_dir).count() for job, _ in CASES] == [0] * len(CASES)
