@@ -67,6 +67,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def written(spark: SparkSession, path: str) -> bool:
+    """Whether a job has finished writing the table at ``path``."""
+    return _exists(spark, f"{path}/_SUCCESS")
+
+
 def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The Parquet table a job wrote at ``path``; empty where there was nothing to write."""
     return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
@@ -117,15 +122,15 @@ def report_csv_with_header(spark: SparkSession, tables: str, out: str | None = N
 DAILY_REPORTS = {"repo_aggregates": reports.repo_daily_report, "user_aggregates": reports.user_daily_report}
 
 
-def write_report_days(events: DataFrame, days: DataFrame, out: str) -> None:
+def write_report_days(events: DataFrame, days: DataFrame, out: str, names: Sequence[str] = tuple(DAILY_REPORTS)) -> None:
     """Replace the stored reports of the given ``days`` (column ``date``) by those of ``events``, which are all of these days.
 
-    Both reports have a partition for each day. It holds one row without
+    Each of the reports ``names`` has a partition for each day. It holds one row without
     counts beside the report's own, so that a day whose report has become
     empty is overwritten too; ``stored_report`` leaves these rows out.
     """
-    for name, report in DAILY_REPORTS.items():
-        rows = report(events).unionByName(days.select("date"), allowMissingColumns=True)
+    for name in names:
+        rows = DAILY_REPORTS[name](events).unionByName(days.select("date"), allowMissingColumns=True)
         rows.repartition("date").write.mode("overwrite").options(**DYNAMIC).partitionBy("date").parquet(f"{out}/{name}")
 
 
@@ -136,7 +141,7 @@ def stored_report(spark: SparkSession, out: str, name: str) -> DataFrame:
     return read_written(spark, f"{out}/{name}", schema).select(schema.names).where("star_count IS NOT NULL")
 
 
-def _report_tuples(events: DataFrame) -> DataFrame:
+def report_entries(events: DataFrame) -> DataFrame:
     """What the reports count of ``events``, each thing once a day: who did what to which repository, and the ``day``."""
     day = event_date("created_at")
     tracked = _report_fields(events.where(F.col("type").isin(list(REPO_METRICS.values())) & day.isNotNull()))
@@ -161,7 +166,7 @@ def daily_report_backfill(
     days = now.join(done, ["date", "n_events"], "left_anti").orderBy("date").collect()  # one row per calendar day
     if days:
         staging = f"{out}/_staging/{uuid.uuid4().hex}"
-        tuples = _report_tuples(events.where(event_date("created_at").isin([r.date for r in days])))
+        tuples = report_entries(events.where(event_date("created_at").isin([r.date for r in days])))
         tuples.repartition("day", "repo.id").write.partitionBy("day").parquet(staging)
         for at in range(0, len(days), days_per_commit):
             group = spark.createDataFrame(days[at : at + days_per_commit], now.schema)
@@ -191,7 +196,7 @@ def report_days_rerun(
     chosen = spark.createDataFrame([(dt.date.fromisoformat(d),) for d in sorted(set(days))], "date DATE")
     given = event_date("created_at").isin([r.date for r in chosen.collect()])
     both = _report_fields(_events(spark, tables)).unionByName(_report_fields(_landed_report_events(spark, tables)))
-    write_report_days(_report_tuples(both.where(given)), chosen, out)
+    write_report_days(report_entries(both.where(given)), chosen, out)
     stored = []
     for name, metrics in (("repo_aggregates", REPO_METRICS), ("user_aggregates", USER_METRICS)):
         rows = stored_report(spark, out, name)

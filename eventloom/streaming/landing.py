@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from eventloom.functions.dates import archive_hour_start, created_hour, created_instant, ntz_epoch_micros
-from eventloom.jobs.outputs import DYNAMIC, _hadoop_path, _report_fields, read_written
-from eventloom.plans import reports
+from eventloom.jobs.outputs import DYNAMIC, read_written, report_entries, stored_report, write_report_days, written
 from eventloom.sources import landing
 from eventloom.sources.tables import read_table
 from eventloom.sources.workspace import run_folder
@@ -135,126 +134,60 @@ def stream_event_dedup(spark: SparkSession, tables: str, out: str | None = None)
 # ---- report tables kept current ----------------------------------------------------------
 
 
-def _latest_version(spark: SparkSession, path: str) -> int | None:
-    """Highest committed version number under ``path`` (folders ``v=<n>`` with _SUCCESS)."""
-    p, fs = _hadoop_path(spark, path)
-    if not fs.exists(p):
-        return None
-    versions = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            versions.append(int(name[2:]))
-    return max(versions) if versions else None
-
-
-def merge_report_batch(
-    spark: SparkSession,
-    batch_events: DataFrame,
-    batch_id: int,
-    out: str,
-    report_fn,
-    key_fn,
-) -> None:
-    """Merge one batch of events into the versioned report table under ``out/report``.
-
-    The batch's events are stored under ``out/events/batch_id=<n>``; the report
-    keys the batch touches are recounted from the stored events of those keys
-    and replace their rows; the result is written as version ``batch_id + 1``.
-    A replayed batch rewrites the same partition and version from the same
-    previous version, so it changes nothing.
-    """
-    fields = _report_fields(batch_events)
-    fields.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").options(
-        **DYNAMIC
-    ).partitionBy("batch_id").parquet(f"{out}/events")
-    report = spark.read.parquet(f"{out}/report/v={batch_id}")
-    schema = StructType([*fields.schema, StructField("batch_id", LongType())])
-    store = read_written(spark, f"{out}/events", schema).where(F.col("batch_id") <= batch_id).drop("batch_id")
-    touched = key_fn(fields)
-    names = touched.columns
-    store_keyed = key_fn(store, keep=True)
-    cond = None
-    for n in names:
-        c = store_keyed[f"_k_{n}"].eqNullSafe(touched[n])
-        cond = c if cond is None else cond & c
-    affected = store_keyed.join(touched, cond, "left_semi").select(*fields.columns)
-    recounted = report_fn(affected)
-    rcond = None
-    for n in names:
-        c = report[n].eqNullSafe(touched[n])
-        rcond = c if rcond is None else rcond & c
-    kept = report.join(touched, rcond, "left_anti")
-    kept.unionByName(recounted).write.mode("overwrite").parquet(f"{out}/report/v={batch_id + 1}")
-
-
-def _user_keys(df: DataFrame, keep: bool = False) -> DataFrame:
-    from eventloom.functions.dates import event_date
-    from eventloom.schema import USER_METRICS
-
-    cols = {"id": F.col("actor.id"), "login": F.col("actor.login"), "date": event_date("created_at")}
-    if keep:
-        return df.select("*", *[c.alias(f"_k_{n}") for n, c in cols.items()])
-    tracked = df.where(F.col("type").isin(list(USER_METRICS.values())))
-    return tracked.select(*[c.alias(n) for n, c in cols.items()]).distinct()
-
-
-def _repo_keys(df: DataFrame, keep: bool = False) -> DataFrame:
-    from eventloom.functions.dates import event_date
-    from eventloom.schema import REPO_METRICS
-
-    cols = {"id": F.col("repo.id"), "name": F.col("repo.name"), "date": event_date("created_at")}
-    if keep:
-        return df.select("*", *[c.alias(f"_k_{n}") for n, c in cols.items()])
-    tracked = df.where(F.col("type").isin(list(REPO_METRICS.values())))
-    return tracked.select(*[c.alias(n) for n, c in cols.items()]).distinct()
-
-
-def _parsed_stream_events(spark: SparkSession, tables: str) -> DataFrame:
-    lines = landed_lines_stream(spark, tables)
-    return lines.select("file_name", "line_no", "line")
+def _store_entries(events: DataFrame, batch_id: int, out: str) -> DataFrame:
+    """Store what a report counts of ``events``, each thing once a day, as the part of ``batch_id``; returned as stored."""
+    spark, entries = events.sparkSession, report_entries(events)
+    path = f"{out}/entries/batch_id={batch_id}"
+    entries.hint("rebalance", F.col("day")).write.mode("overwrite").partitionBy("day").parquet(path)
+    return read_written(spark, path, entries.schema)
 
 
-def _report_handler(spark, out, report_fn, key_fn):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        objects = landing.object_lines(batch)
-        events = landing.as_nested_events(landing.parse_flat_events(objects))
-        merge_report_batch(spark, events, batch_id, out, report_fn, key_fn)
+def merge_report_batch(batch_events: DataFrame, batch_id: int, out: str, name: str) -> None:
+    """Merge one batch of events into the report ``name`` stored by day under ``out``.
 
-    return handle
+    Distinct counts can't be added up, so what is counted is kept: who did what
+    to which repository, once per day and batch. The days of the batch are
+    counted again from their entries alone; the other days are neither read nor
+    written. A replayed batch replaces its own entries, so it changes nothing.
+    """
+    spark = batch_events.sparkSession
+    added = _store_entries(batch_events, batch_id, out)
+    days = [r.day for r in added.select("day").distinct().collect()]  # one row per calendar day
+    if days:
+        stored = read_written(spark, f"{out}/entries", StructType([*added.schema, StructField("batch_id", LongType())]))
+        of_days = stored.where(F.col("day").isin(days) & (F.col("batch_id") <= batch_id))
+        write_report_days(of_days, spark.createDataFrame([(d,) for d in days], "date DATE"), out, [name])
 
 
-def _start_report(spark: SparkSession, out: str, initial: DataFrame) -> None:
-    if _latest_version(spark, f"{out}/report") is None:
-        initial.write.mode("overwrite").parquet(f"{out}/report/v=0")
+def _keep_report(spark: SparkSession, tables: str, out: str, name: str) -> DataFrame:
+    """Merge the landed lines that ``out`` has not seen yet into report ``name``, as a stream; the report afterwards."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        events = landing.as_nested_events(landing.parse_flat_events(landing.object_lines(batch)))
+        merge_report_batch(events, batch_id, out, name)
+
+    lines = table_stream(spark, tables, "landed_lines", LINES_SCHEMA)
+    _run(lines.writeStream.foreachBatch(merge), f"{out}/_checkpoint")
+    return stored_report(spark, out, name)
 
 
 def stream_user_daily_report(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """The user daily report over the streamed landed events, updated after each batch."""
     out = (out or run_folder(spark, "stream_user_daily_report")).rstrip("/")
-    empty = spark.createDataFrame([], "type STRING, created_at STRING, actor STRUCT<id: BIGINT, login: STRING>, repo STRUCT<id: BIGINT, name: STRING>")
-    _start_report(spark, out, reports.user_daily_report(empty))
-    handler = _report_handler(spark, out, reports.user_daily_report, _user_keys)
-    _run(_parsed_stream_events(spark, tables).writeStream.foreachBatch(handler), f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/report/v={_latest_version(spark, f'{out}/report')}")
+    return _keep_report(spark, tables, out, "user_aggregates")
 
 
 def stream_report_upsert(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """The repository daily report built from history, merged with each streamed batch.
 
-    The history's events are stored as the base of the event store, so keys
-    a batch touches are recounted over history and stream together.
+    The history is the batch before the first. It is read once; a stream that
+    starts again finds its entries and its report.
     """
     out = (out or run_folder(spark, "stream_report_upsert")).rstrip("/")
-    if _latest_version(spark, f"{out}/report") is None:
-        history = _report_fields(read_table(spark, tables, "activity_events"))
-        history.withColumn("batch_id", F.lit(-1).cast("bigint")).write.mode("overwrite").options(
-            **DYNAMIC
-        ).partitionBy("batch_id").parquet(f"{out}/events")
-        _start_report(spark, out, reports.repo_daily_report(history))
-    handler = _report_handler(spark, out, reports.repo_daily_report, _repo_keys)
-    _run(_parsed_stream_events(spark, tables).writeStream.foreachBatch(handler), f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/report/v={_latest_version(spark, f'{out}/report')}")
+    if not written(spark, f"{out}/history_done"):
+        merge_report_batch(read_table(spark, tables, "activity_events"), -1, out, "repo_aggregates")
+        spark.range(1).write.mode("overwrite").parquet(f"{out}/history_done")
+    return _keep_report(spark, tables, out, "repo_aggregates")
 
 
 # ---- windows, watermarks and alerts ---------------------------------------------------------

@@ -3,11 +3,14 @@ checked for replays and for any split of the input into batches."""
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from eventloom.jobs import outputs
 from eventloom.plans import reports as plans
+from eventloom.schema import REPO_METRICS
 from eventloom.sources import landing
 from eventloom.sources.tables import read_table
 from eventloom.streaming import landing as S
@@ -62,17 +65,29 @@ def test_stream_report_upsert(spark, folder, scratch_dir):
 
 def test_report_merge_is_batch_and_replay_independent(spark, folder, scratch_dir):
     events = _landed_events(spark, folder)
-    empty = spark.createDataFrame(
-        [], "type STRING, created_at STRING, actor STRUCT<id: BIGINT, login: STRING>, repo STRUCT<id: BIGINT, name: STRING>"
-    )
-    S._start_report(spark, scratch_dir, plans.repo_daily_report(empty))
     first = events.where(F.col("line_no") % 2 == 0)
     second = events.where(F.col("line_no") % 2 == 1)
-    S.merge_report_batch(spark, first, 0, scratch_dir, plans.repo_daily_report, S._repo_keys)
-    S.merge_report_batch(spark, first, 0, scratch_dir, plans.repo_daily_report, S._repo_keys)
-    S.merge_report_batch(spark, second, 1, scratch_dir, plans.repo_daily_report, S._repo_keys)
-    got = spark.read.parquet(f"{scratch_dir}/report/v=2")
-    assert rows_of(got) == rows_of(plans.repo_daily_report(events))
+    for batch_id, batch in ((0, first), (0, first), (1, second), (0, first), (1, second)):
+        S.merge_report_batch(batch, batch_id, scratch_dir, "repo_aggregates")
+    assert rows_of(outputs.stored_report(spark, scratch_dir, "repo_aggregates")) == rows_of(plans.repo_daily_report(events))
+
+
+def test_report_merge_leaves_other_days_alone(spark, scratch_dir):
+    def events(day, *actors):
+        rows = [(t, f"{day}T10:00:00Z", (a, "ann"), (9, "a/b")) for a in actors for t in REPO_METRICS.values()]
+        return spark.createDataFrame(rows, "type string, created_at string, actor struct<id: long, login: string>, repo struct<id: long, name: string>")
+
+    S.merge_report_batch(events("2024-03-01", 1, 2).union(events("2024-03-02", 1)), 0, scratch_dir, "repo_aggregates")
+    # Made up for this test: the first day's entries and report are overwritten with text, so that reading them would fail.
+    spoilt = [p for part in ("day", "date") for p in Path(scratch_dir).rglob(f"{part}=2024-03-01/*.parquet")]
+    assert len(spoilt) >= 2
+    for path in spoilt:
+        path.write_text("not a Parquet file")
+        (path.parent / f".{path.name}.crc").unlink()
+    S.merge_report_batch(events("2024-03-02", 1, 5, 6), 1, scratch_dir, "repo_aggregates")
+    assert all(path.read_text() == "not a Parquet file" for path in spoilt)
+    stored = outputs.stored_report(spark, scratch_dir, "repo_aggregates").where("date = '2024-03-02'")
+    assert [r.star_count for r in stored.collect()] == [3]
 
 
 def test_stream_bot_burst_alerts(spark, folder, scratch_dir):
