@@ -21,7 +21,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.llm.filters import key_bitmap, may_hold
+from eventloom.llm.filters import key_bitmap, may_hold, place_bits
 from eventloom.llm.text import find_words, hash_runs, hash_words, owner, pieces, text_bytes
 from eventloom.sources.workspace import run_folder
 
@@ -51,10 +51,11 @@ def find_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id", t
     texts = _texts(docs, id_column, text_column).where("id IS NOT NULL AND text IS NOT NULL")
     texts = texts.withColumn("mark", F.xxhash64("id", "version"))
     kind = texts.schema["id"].dataType.simpleString()
+    bits = place_bits(texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0)
 
     anchors = texts.select("id", "text").mapInArrow(lambda batches: _anchors(batches, length), f"id {kind}, anchor long")
     shared = anchors.groupBy("anchor").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    wanted = spark.sparkContext.broadcast(key_bitmap(shared, "anchor"))
+    wanted = spark.sparkContext.broadcast(key_bitmap(shared, "anchor", bits))
     found = texts.mapInArrow(
         lambda batches: _stretches(batches, length, wanted.value), f"id {kind}, version long, mark long, anchor long, stretch long, low int, high int"
     )
@@ -67,7 +68,7 @@ def find_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id", t
     # The first copy of a stretch stands for all. Its windows need a closer look where its anchor has other stretches too.
     several = found.groupBy("anchor").agg(F.min("stretch").alias("a"), F.max("stretch").alias("b")).where("a <> b")
     first = found.join(earliest, "stretch").where("earliest = id").join(several.select("anchor"), "anchor")
-    opened = spark.sparkContext.broadcast(key_bitmap(first.select(F.col("stretch").bitwiseXOR(F.col("mark")).alias("key")), "key"))
+    opened = spark.sparkContext.broadcast(key_bitmap(first.select(F.col("stretch").bitwiseXOR(F.col("mark")).alias("key")), "key", bits))
     windows = texts.mapInArrow(
         lambda batches: _windows(batches, length, opened.value), f"id {kind}, version long, window long, start int"
     )
