@@ -47,16 +47,22 @@ def fit_centres(vectors: np.ndarray, cells: int, rounds: int = 10, seed: int = 5
     return np.unique(centres, axis=0)
 
 
-def cells_of(vectors: np.ndarray, centres: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def distances(centres: np.ndarray) -> np.ndarray:
+    """Distances between all centres, never too small: rounding can only make them a little larger."""
+    squares = (centres * centres).sum(1)
+    return np.sqrt(np.maximum(squares[:, None] + squares - 2 * (centres @ centres.T), 0) + 1e-12)
+
+
+def cells_of(vectors: np.ndarray, centres: np.ndarray, gaps: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows, cells and whether it is the row's own cell: each vector's cell and those it is a guest of.
 
     Between two cells lies a plane. Linked vectors are at most ``reach`` apart,
-    so one that is farther from the plane has no partner behind it.
+    so one that is farther from the plane has no partner behind it. ``gaps`` are
+    the :func:`distances` of the centres.
     """
     reach = sqrt(2 - 2 * cosine) + 1e-9
     products = vectors @ centres.T
     own = products.argmax(1)
-    gaps = np.sqrt(np.maximum(((centres[:, None] - centres[None]) ** 2).sum(2), 1e-18))
     near = products[np.arange(len(own)), own][:, None] - products <= reach * gaps[own]
     near[np.arange(len(own)), own] = True
     rows, cells = np.nonzero(near)
@@ -105,12 +111,13 @@ def _compare_cells(distinct: DataFrame, cosine: float) -> DataFrame:
     model = distinct.sparkSession.sparkContext.broadcast(centres)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gaps = {n: distances(c) for n, c in model.value.items()}
         for batch in batches:
             lengths = np.diff(batch["v"].offsets.to_numpy())
             for n in np.unique(lengths):
                 part = batch.take(pa.array(np.flatnonzero(lengths == n)))
                 own = unit(part["v"].flatten().to_numpy().reshape(-1, n))
-                row, cell, home = cells_of(own, model.value.get(int(n), own[:1] * 0), cosine)
+                row, cell, home = cells_of(own, model.value.get(int(n), own[:1] * 0), gaps.get(int(n), np.zeros((1, 1))), cosine)
                 yield pa.RecordBatch.from_arrays([*part.take(pa.array(row)).columns, pa.array(cell * 65536 + n), pa.array(home)], [*part.schema.names, "cell", "home"])
 
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in distinct.schema)
