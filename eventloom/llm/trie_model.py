@@ -301,7 +301,8 @@ def score_texts(docs: DataFrame, model: Model, id_column: str = "doc_id", text_c
             yield _message(shard, chunk, data)
 
     asked = _rows(docs, id_column, text_column).mapInArrow(ask, "shard long, chunk long, data binary")
-    answered = asked.repartition("shard", F.pmod("chunk", F.lit(7))).sortWithinPartitions("shard").mapInArrow(answer, "shard long, chunk long, data binary")
+    part = F.when(F.col("shard") < 0, F.col("chunk")).otherwise(F.pmod("chunk", F.lit(7)))  # the texts' ids go to no file
+    answered = asked.repartition("shard", part).sortWithinPartitions("shard").mapInArrow(answer, "shard long, chunk long, data binary")
     kind = docs.schema[id_column].dataType.simpleString()
     schema = f"id {kind}, n_tokens long, n_known long, base_score double, score double"
     return answered.groupBy("chunk").applyInArrow(_add_up(model), schema).withColumnRenamed("id", id_column)
