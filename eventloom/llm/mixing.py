@@ -21,8 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: The schedule has about this many blocks at most; in a larger corpus blocks are longer.
+MOST_BLOCKS = 1_000_000
 #: Tables of sources and blocks up to this many rows are sent to all executors; longer ones are joined by shuffling.
-SMALL_TABLE = 1_000_000
+SMALL_TABLE = 2_000_000
 #: Shares are whole numbers of about this many parts, so that slots are exact.
 PARTS = 1 << 40
 #: Each source is put in order in this many separate cells, so that a large one is not sorted in one task.
@@ -64,22 +66,24 @@ def schedule(weights: list[float | None], blocks: list[int]) -> tuple[np.ndarray
     return order, full
 
 
-def plan_sources(sizes: DataFrame, weight: Column, block_size: int) -> tuple[DataFrame, DataFrame]:
-    """The sources with their numbers of ``blocks``, and the place of every block.
+def plan_sources(sizes: DataFrame, weight: Column, block_size: int) -> tuple[DataFrame, DataFrame, int]:
+    """The sources with their numbers of ``blocks``, the place of every block, and the characters in a block.
 
     ``sizes`` has ``source`` and ``size``, one row per source. The first table
     has ``of``, the source, its ``number`` and ``blocks``; the second ``number``,
     ``mix_block``, ``mix_position`` and ``mix_balanced``.
     """
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("size") / block_size)).cast("long")
-    found = sizes.select(F.col("source").alias("of"), blocks.alias("blocks"), weight.cast("double").alias("weight")).orderBy("of").toArrow()
+    found = sizes.select(F.col("source").alias("of"), "size", weight.cast("double").alias("weight")).orderBy("of").toArrow()
+    lengths = found["size"].to_pylist()
+    block_size = max(block_size, -(-sum(lengths) // MOST_BLOCKS))
+    found = found.append_column("blocks", pa.array([max(1, -(-n // block_size)) for n in lengths], pa.int64()))
     order, full = schedule(found["weight"].to_pylist(), found["blocks"].to_pylist())
     position = np.argsort(order, kind="stable")
     number = order[position]
     first = np.searchsorted(number, np.arange(len(found)))
     plan = pa.table({"number": number, "mix_block": np.arange(len(order)) - first[number], "mix_position": position, "mix_balanced": position < full})
     sources = found.select(["of", "blocks"]).append_column("number", pa.array(np.arange(len(found), dtype=np.int32)))
-    return tuple(_small(sizes.sparkSession.createDataFrame(table), len(table)) for table in (sources, plan))
+    return *(_small(sizes.sparkSession.createDataFrame(table), len(table)) for table in (sources, plan)), block_size
 
 
 def _small(table: DataFrame, rows: int) -> DataFrame:
@@ -102,7 +106,8 @@ def mix_sources(
     A null source is a source of its own; a null text has size zero. Documents
     stand in the order of a hash and are cut into blocks by the running sum of
     their lengths, so the first k blocks of a source hold k times ``block_size``
-    characters, give or take one document. A document longer than a block leaves
+    characters, give or take one document. Blocks are longer than that where there
+    would be more than ``MOST_BLOCKS`` of them. A document longer than a block leaves
     the next ones empty. Columns of ``docs`` named like a result column are replaced.
     """
     keep = keep or [id_column, source_column]
@@ -111,7 +116,7 @@ def mix_sources(
     size = F.coalesce(F.length(text_column), F.lit(0)).cast("long").alias("size")
     rows = docs.select(F.struct(*keep).alias("kept"), source, deal.alias("deal"), F.pmod(deal, F.lit(CELLS)).alias("cell"), size)
     cells = rows.groupBy("source", "cell").agg(F.sum("size").alias("size"))
-    sources, plan = plan_sources(cells.groupBy("source").agg(F.sum("size").alias("size")), weight, block_size)
+    sources, plan, block_size = plan_sources(cells.groupBy("source").agg(F.sum("size").alias("size")), weight, block_size)
 
     before = F.sum("size").over(Window.partitionBy("source").orderBy("cell")) - F.col("size")
     starts = cells.select(F.col("source").alias("from"), F.col("cell").alias("part"), before.alias("start"))

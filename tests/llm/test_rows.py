@@ -49,6 +49,16 @@ def test_blocks_of_a_source_hold_equal_lengths_of_text(spark, documents):
         assert np.abs(np.cumsum(text)[:-1] - 500 * np.arange(1, len(text))).max() <= 100
 
 
+def test_blocks_grow_where_there_would_be_too_many(spark, documents, monkeypatch):
+    monkeypatch.setattr(mixing, "MOST_BLOCKS", 20)
+    docs = documents(["x" * 10] * 2000, sources=["big"] * 1500 + ["small"] * 500)
+    found = mixing.mix_sources(docs, F.lit(1.0), block_size=50).collect()
+    text = {}
+    for r in found:
+        text[r.source, r.mix_block] = text.get((r.source, r.mix_block), 0) + 10
+    assert len(found) == 2000 and set(text.values()) == {1000} and len(text) == 20
+
+
 def luhn(number):
     digits = [int(c) for c in number if c.isdigit()]
     return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
@@ -133,6 +143,14 @@ def test_mixtures_of_languages(spark, documents):
     assert found[2].score == 0 and found[0].score == 1
 
 
+def test_distances_of_centres_are_never_too_small():
+    centres = np.random.default_rng(3).normal(size=(50, 6))
+    centres[1] = centres[0] + 1e-9
+    plain = np.sqrt(((centres[:, None] - centres[None]) ** 2).sum(2))
+    found = vector_groups.distances(centres)
+    assert (found >= plain).all() and np.abs(found - plain).max() < 1e-5
+
+
 def test_vector_groups_equal_those_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_groups, "CELL", 60)
     monkeypatch.setattr(vector_groups, "BLOCK", 16)
