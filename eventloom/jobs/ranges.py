@@ -2,17 +2,17 @@
 
 Distinct counts of days can't be added up, so the store keeps what is counted:
 who did what to which repository, once per archive hour. A file is read once, when it
-is new. A range then takes the whole days it covers, each already reduced to
-distinct entries, and single hours only where it covers a part of a day.
+is new. All ranges are then answered together: entries are reduced once to counts that
+can be added up (see ``_span_totals``), so no entry is repeated for each range.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from eventloom.jobs.outputs import read_written
-from eventloom.operators.metrics import activity_report
 from eventloom.schema import REPO_METRICS, TRACKED_TYPES, USER_METRICS
 from eventloom.sources import landing, manifest
 from eventloom.sources.tables import read_table
@@ -20,6 +20,8 @@ from eventloom.sources.workspace import ensure_checkpoint_dir, run_folder
 
 ENTRIES = "type STRING, actor STRUCT<id: BIGINT, login: STRING>, repo STRUCT<id: BIGINT, name: STRING>, archive_hour STRING"
 RANGE = ("start_day", "end_day", "mode")
+#: Stored days from ``first`` to ``last``; with ``part``, only the last hour of the last one.
+SPAN = ("first", "last", "part")
 
 
 def store_new_files(events: DataFrame, out: str) -> None:
@@ -38,32 +40,56 @@ def store_new_files(events: DataFrame, out: str) -> None:
     repo = F.struct(F.col("repo.id").alias("id"), F.col("repo.name").alias("name")).alias("repo")
     hour = landing.archive_hour_of("source_file").alias("archive_hour")
     tracked = events.where(F.col("type").isin(list(TRACKED_TYPES))).join(new, "source_file", "left_semi")
-    tracked.select("type", actor, repo, hour).distinct().write.mode("append").partitionBy("archive_hour").parquet(f"{out}/entries")
+    entries = tracked.select("type", actor, repo, hour).distinct()
+    # Without this every task would write a small file for every hour.
+    entries.hint("rebalance", "archive_hour").write.mode("append").partitionBy("archive_hour").parquet(f"{out}/entries")
     new.write.mode("append").parquet(f"{out}/files")
 
 
 def range_totals(requests: DataFrame, entries: DataFrame) -> DataFrame:
     """Repository and user totals of every distinct valid range of ``requests``, from stored ``entries``."""
-    valid = manifest.range_request_validation(requests).where("status = 'ok'").select("status", *RANGE, "n_hours").distinct()
-    ranges = valid.withColumn("request_id", F.xxhash64(*RANGE))
-    hours = manifest.manifest_hours(ranges).select("request_id", F.col("date").cast("string").alias("day"), "hour").distinct()
-    covered = hours.groupBy("request_id", "day").agg(F.collect_set("hour").alias("hours"))
-    of_hours = F.transform("hours", lambda h: F.format_string("%s-%02d", F.col("day"), h))
-    units = covered.select("request_id", F.explode(F.when(F.size("hours") == 24, F.array("day")).otherwise(of_hours)).alias("unit"))
-
-    single = units.where("length(unit) > 10").select("unit").distinct()
-    days = entries.withColumn("unit", F.substring("archive_hour", 1, 10)).drop("archive_hour").distinct()
-    parts = entries.withColumnRenamed("archive_hour", "unit").join(single, "unit", "left_semi")
-    counted = days.unionByName(parts).join(units, "unit")
+    entries = entries.withColumn("day", F.to_date(F.substring("archive_hour", 1, 10)))
+    ranges = manifest.whole_days(manifest.range_request_validation(requests)).select(*RANGE, "last_whole", "last_part").distinct()
+    covers = F.col("day").between(F.col("start_day"), F.col("last_whole")) | F.col("day").eqNullSafe(F.col("last_part"))
+    stored = ranges.join(entries.select("day").distinct(), covers).groupBy(*RANGE, "last_part")
+    stored = stored.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    # Ranges that cover the same stored days have the same totals.
+    ranges = stored.select(*RANGE, "first", "last", F.col("last").eqNullSafe(F.col("last_part")).alias("part"))
+    days = ranges.select(*SPAN).distinct().select("*", F.explode(F.sequence("first", "last")).alias("day"))
     reports = []
-    for name, key, counts, metrics in (
-        ("repo_aggregates", (("repo.id", "id"), ("repo.name", "name")), "actor.id", REPO_METRICS),
-        ("user_aggregates", (("actor.id", "id"), ("actor.login", "name")), "repo.id", USER_METRICS),
+    for name, key, counted, metrics in (
+        ("repo_aggregates", ("repo.id", "repo.name"), "actor.id", REPO_METRICS),
+        ("user_aggregates", ("actor.id", "actor.login"), "repo.id", USER_METRICS),
     ):
-        report = activity_report(counted, (("request_id", "request_id"), *key), counts, metrics)
+        report = _span_totals(entries, days, key, counted, metrics)
         columns = [F.col(m) if m in metrics else F.lit(None).cast("long").alias(m) for m in REPO_METRICS]
-        reports.append(report.select("request_id", F.lit(name).alias("report"), "id", "name", *columns))
-    return ranges.select("request_id", *RANGE).join(reports[0].union(reports[1]), "request_id").drop("request_id")
+        reports.append(report.select(*SPAN, F.lit(name).alias("report"), "id", "name", *columns))
+    return ranges.join(reports[0].union(reports[1]), list(SPAN)).drop(*SPAN)
+
+
+def _span_totals(entries: DataFrame, days: DataFrame, key: tuple[str, str], counted: str, metrics: dict[str, str]) -> DataFrame:
+    """Per span of ``days`` and key that has every type in it, the distinct ``counted`` values of each type.
+
+    Of the days on which a key meets a value, exactly one in each span that holds any has
+    its previous such day before the span. Counting values by (day, previous day) once
+    is therefore enough for all spans: their totals are sums of these counts.
+    """
+    types = list(metrics.values())
+    id_, name = key
+    seen = entries.where(F.col("type").isin(types)).select(
+        F.col(id_).alias("id"), F.col(name).alias("name"), "type", F.col(counted).alias("value"), "day",
+        F.col("archive_hour").endswith("-23").alias("late"),
+    )
+    complete = seen.groupBy("id", "name").agg(F.count_distinct("type").alias("types")).where(F.col("types") == len(types))
+    met = seen.join(complete, ["id", "name"], "left_semi").groupBy("id", "name", "type", "value", "day").agg(F.max("late").alias("late"))
+    before = F.lag("day").over(Window.partitionBy("id", "name", "type", "value").orderBy("day"))
+    counts = met.withColumn("before", before).groupBy("id", "name", "type", "day", "before", "late").agg(F.count("value").alias("n"))
+
+    is_first = F.col("before").isNull() | (F.col("before") < F.col("first"))
+    is_covered = (F.col("day") < F.col("last")) | ~F.col("part") | F.col("late")
+    totals = [F.sum(F.when(F.col("type") == t, F.col("n"))).alias(m) for m, t in metrics.items()]
+    # A type that does not occur has no counts to add up, so its sum is null.
+    return counts.join(days, "day").where(is_first & is_covered).groupBy(*SPAN, "id", "name").agg(*totals).dropna(subset=list(metrics))
 
 
 def range_total_reports(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

@@ -73,6 +73,17 @@ def manifest_hours(valid: DataFrame) -> DataFrame:
     return exploded.select("request_id", date.alias("date"), hour.alias("hour"))
 
 
+def whole_days(checked: DataFrame) -> DataFrame:
+    """Valid requests with the same hours as in ``manifest_hours``, as days.
+
+    They are all hours from ``start_day`` to ``last_whole`` (none if that is earlier)
+    and the last hour of ``last_part`` (null: none).
+    """
+    last_whole = F.when(F.col("mode") == "inclusive", F.col("end_day")).otherwise(F.date_sub("end_day", 1))
+    last_part = F.when(F.col("mode") == "last_hour", F.col("end_day"))
+    return checked.where("status = 'ok'").withColumns({"last_whole": last_whole, "last_part": last_part})
+
+
 def archive_hour_text(date: Column, hour: Column) -> Column:
     """``yyyy-MM-dd-HH`` with a two-digit hour."""
     return F.concat(F.date_format(date, "yyyy-MM-dd"), F.lit("-"), F.lpad(hour.cast("string"), 2, "0"))
