@@ -190,3 +190,20 @@ def test_health_of_a_repository(events):
 def test_every_job_on_an_empty_table(spark, events, scratch_dir):
     events({}).where("false").write.parquet(f"{scratch_dir}/activity_events.parquet")
     assert [job(spark, scratch_dir).count() for job, _ in CASES] == [0] * len(CASES)
+
+
+def test_busy_accounts_in_lockstep_are_told_apart_without_listing_what_they_share(spark):
+    rng = random.Random(5)
+    given = {(a, r, rng.randrange(3)) for a in range(40) for r in rng.sample(range(60), 40 if a < 20 else 4)}
+    given |= {(a, 100 + a % 7, 1) for a in range(40)}
+    table = spark.createDataFrame(sorted(given), "actor_id long, repo_id long, date int")
+    together = defaultdict(set)
+    for (a, r, d), (b, s, e) in itertools.permutations(given, 2):
+        if (r, d) == (s, e):
+            together[a, b].add(r)
+    want = {(a, r) for (a, _), common in together.items() if len(common) >= 3 for r in common}
+    found = stars.lockstep(table, 3).collect()
+    assert {(x.actor_id, x.repo_id) for x in found} == want and len(found) == len(want)
+    with_repos = table.withColumn("repos", F.expr("IF(actor_id < 20, 41, 5)"))
+    busy = stars._candidates(with_repos, 3).where("a < 20 AND b < 20")
+    assert busy.count() == 190 and busy.where("NOT sure").count() < 5
