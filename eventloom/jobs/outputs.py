@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import shutil
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,6 +47,9 @@ CSV_DIALECT = {
 CSV_READ = {**CSV_DIALECT, "multiLine": "true", "emptyValue": "", "nullValue": "\u0000"}
 
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
+STATIC = {"partitionOverwriteMode": "static"}
+#: How Spark names the folder of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _events(spark: SparkSession, tables: str) -> DataFrame:
@@ -397,6 +401,34 @@ def resume_after_stop(spark: SparkSession, tables: str, out: str | None = None)
     return committed_files(spark, out)
 
 
+def _copy_to_requests(files: DataFrame, source: str, target: str) -> None:
+    """Copy finished report files to the folders of the requests that they answer.
+
+    ``files`` has a row per request and file of its range (``file_name`` null: the report is
+    empty and only the folder is made). Copies are made by the tasks, in pieces, under a
+    private name first, so a task that is run again leaves the same files.
+    """
+
+    def copy(rows: Iterable[Row]) -> None:
+        from pyarrow import fs
+
+        filesystem, source_root = fs.FileSystem.from_uri(source)
+        _, target_root = fs.FileSystem.from_uri(target)
+        for row in rows:
+            value = NULL_PARTITION if row.request_id is None else row.request_id
+            folder = f"{target_root}/request_id={value}"
+            filesystem.create_dir(folder, recursive=True)
+            if row.file_name is None:
+                continue
+            private = f"{folder}/.{row.file_name}.{uuid.uuid4().hex}.tmp"
+            with filesystem.open_input_stream(f"{source_root}/range_id={row.range_id}/{row.file_name}", compression=None) as report:
+                with filesystem.open_output_stream(private, compression=None) as out:
+                    shutil.copyfileobj(report, out, 1 << 20)
+            filesystem.move(private, f"{folder}/{row.file_name}")
+
+    files.repartition(4 * files.sparkSession.sparkContext.defaultParallelism).foreachPartition(copy)
+
+
 def run_range_requests(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Run both daily reports for every valid stored request and record each outcome.
 
@@ -404,11 +436,10 @@ def run_range_requests(spark: SparkSession, tables: str, out: str | None = None)
     holds of a day depends only on which of the archive hours with events of that
     day it covers. Ranges mostly cover the same ones, so each day is counted once
     per distinct set of hours, however many requests there are. The day reports
-    are then joined to the requests, range-partitioned by (request, key, day) and written
-    partitioned by ``request_id``, one folder per request. Range partitioning
-    keeps a request's rows in neighbouring tasks, so most requests get one file,
-    while a request holding a large share of all rows is split over several
-    tasks instead of landing in one. A request with an empty report gets an empty folder.
+    are then put together once per distinct range, range-partitioned by (range, key, day), so
+    that a range holding a large share of all rows is split over several tasks instead of
+    landing in one. Each request gets copies of the finished files of its range, in a
+    folder of its own; a request with an empty report gets an empty folder.
     """
     out = _out(spark, out, "run_range_requests")
     checked = manifest.range_request_validation(read_table(spark, tables, "range_requests"))
@@ -451,11 +482,20 @@ def run_range_requests(spark: SparkSession, tables: str, out: str | None = None)
         staged = f"{out}/_ranges/{name}"
         report.write.mode("overwrite").parquet(staged)
         per_day = spark.read.schema(report.schema).parquet(staged)
-        # Every valid request is written on each run, so the whole table is replaced.
-        per_request = per_day.join(of_range.join(requests, "range_id").drop("range_id"), "hour_set").drop("hour_set")
-        per_request.repartitionByRange("request_id", "id", "date").write.mode("overwrite").partitionBy(
+        per_range = per_day.join(of_range, "hour_set").drop("hour_set")
+        by_range = f"{out}/_ranges/{name}_by_range"
+        per_range.repartitionByRange("range_id", "id", "date").sortWithinPartitions("range_id", "id", "date").write.mode(
+            "overwrite"
+        ).options(compression="zstd", **STATIC).partitionBy("range_id").parquet(by_range)
+        files = spark.read.schema(per_range.schema).parquet(by_range).select("range_id", "_metadata.file_name").distinct()
+        # Every valid request is written on each run, so the whole table is replaced. It is marked as written at the end.
+        unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+        spark.createDataFrame([], "request_id BIGINT, id BIGINT").write.mode("overwrite").options(**STATIC, **unmarked).partitionBy(
             "request_id"
         ).parquet(f"{out}/{name}")
+        _copy_to_requests(requests.join(files, "range_id", "left"), by_range, f"{out}/{name}")
+        mark, fs = _hadoop_path(spark, f"{out}/{name}/_SUCCESS")
+        fs.create(mark).close()
         rows = per_day.groupBy("hour_set").agg(F.count(F.lit(1)).alias("n"))
         counts.append(rows.join(of_range, "hour_set").groupBy("range_id").agg(F.sum("n").alias(name)))
     ok = F.col("status") == "ok"
@@ -467,9 +507,4 @@ def run_range_requests(spark: SparkSession, tables: str, out: str | None = None)
         F.when(ok, F.coalesce("repo_aggregates", F.lit(0))).cast("bigint").alias("repo_rows"),
         F.when(ok, F.coalesce("user_aggregates", F.lit(0))).cast("bigint").alias("user_rows"),
     ).write.mode("overwrite").parquet(f"{out}/outcomes")
-    outcomes = spark.read.parquet(f"{out}/outcomes")
-    for name, rows in (("repo_aggregates", "repo_rows"), ("user_aggregates", "user_rows")):
-        for r in outcomes.where((F.col(rows) == 0) & F.col("request_id").isNotNull()).select("request_id").toLocalIterator():
-            folder, fs = _hadoop_path(spark, f"{out}/{name}/request_id={r.request_id}")
-            fs.mkdirs(folder)
-    return outcomes
+    return spark.read.parquet(f"{out}/outcomes")

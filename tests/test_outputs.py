@@ -204,6 +204,34 @@ def test_run_range_requests(spark, folder, scratch_dir):
         assert (r.repo_rows, r.user_rows) == (n_repo, n_user), rid
 
 
+def test_requests_of_one_range_hold_copies_of_one_report(spark, scratch_dir):
+    tables, out = f"{scratch_dir}/tables", f"{scratch_dir}/out"
+    event = "type string, created_at string, actor struct<id: long, login: string>, repo struct<id: long, name: string>, source_file string"
+    kinds = ("ForkEvent", "IssuesEvent", "WatchEvent", "PullRequestEvent")
+    spark.createDataFrame(
+        [(k, f"2024-03-0{d}T05:00:00Z", (1, "ann"), (r, f"a/{r}"), f"2024-03-0{d}-05-s00.json.gz") for k in kinds for d in (1, 2) for r in (7, 8)],
+        event,
+    ).write.parquet(f"{tables}/activity_events.parquet")
+
+    def run(requests):
+        columns = "request_id long, start_date string, end_date string, end_mode string"
+        spark.createDataFrame(requests, columns).write.mode("overwrite").parquet(f"{tables}/range_requests.parquet")
+        return {r.request_id: (r.repo_rows, r.user_rows) for r in jobs.run_range_requests(spark, tables, out=out).collect()}
+
+    both, first, none = ("2024-03-01", "2024-03-02"), ("2024-03-01", "2024-03-01"), ("2024-04-01", "2024-04-01")
+    got = run([(i, *both, "inclusive") for i in (1, 2, 3)] + [(4, *first, "inclusive"), (5, *none, "inclusive"), (6, "soon", "later", None)])
+    assert got == {1: (4, 2), 2: (4, 2), 3: (4, 2), 4: (2, 1), 5: (0, 0), 6: (None, None)}
+    for name, n in (("repo_aggregates", 4), ("user_aggregates", 2)):
+        assert {p.name for p in Path(out, name).glob("request_id=*")} == {f"request_id={i}" for i in range(1, 6)}
+        files = [{p.name: p.read_bytes() for p in Path(out, name, f"request_id={i}").iterdir() if p.suffix == ".parquet"} for i in (1, 2, 3)]
+        assert files[0] and files[0] == files[1] == files[2]
+        report = spark.read.parquet(f"{out}/{name}").groupBy("request_id").count().collect()
+        assert {r.request_id: r["count"] for r in report} == {1: n, 2: n, 3: n, 4: n // 2}
+    # A later run leaves nothing of an earlier one.
+    assert run([(2, *first, "inclusive")]) == {2: (2, 1)}
+    assert [r.request_id for r in spark.read.parquet(f"{out}/repo_aggregates").collect()] == [2, 2]
+
+
 def test_compacted_files_read_back_as_events(spark, folder, scratch_dir):
     from eventloom.sources import landing
 
